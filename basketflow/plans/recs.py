@@ -28,13 +28,24 @@ class Signals:
     """The shared inputs of every recommendation computation over a set of cutoffs."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, cutoffs: list):
-        self.cutoffs: Column = cutoffs_array(cutoffs)
-        clicks = inputs.clicks(spark, tables_dir).select("event_id", "event_time", "user_id",
-                                                         "product_id", "action")
-        self.clicks = clicks
-        self.weighted = weighted(clicks)
-        self.history = version_history(inputs.product_changes(spark, tables_dir), "product_id")
-        self.rules = rule_windows(rule_history(inputs.promo_changes(spark, tables_dir)))
+        self._build(inputs.clicks(spark, tables_dir), inputs.product_changes(spark, tables_dir),
+                    inputs.promo_changes(spark, tables_dir), cutoffs_array(cutoffs))
+
+    @classmethod
+    def from_frames(cls, clicks: DataFrame, product_changes: DataFrame, promo_changes: DataFrame,
+                    cutoffs: Column) -> "Signals":
+        """Signals over given clicks and changelogs (for example landed tables)."""
+        sig = cls.__new__(cls)
+        sig._build(clicks, product_changes, promo_changes, cutoffs)
+        return sig
+
+    def _build(self, clicks: DataFrame, product_changes: DataFrame, promo_changes: DataFrame,
+               cutoffs: Column) -> None:
+        self.cutoffs = cutoffs
+        self.clicks = clicks.select("event_id", "event_time", "user_id", "product_id", "action")
+        self.weighted = weighted(self.clicks)
+        self.history = version_history(product_changes, "product_id")
+        self.rules = rule_windows(rule_history(promo_changes))
 
     def popularity(self) -> DataFrame:
         rows = self.weighted.filter(F.col("product_id").isNotNull())
@@ -187,3 +198,25 @@ def write_recommendation_records(spark: SparkSession, tables_dir: str, as_of: st
     recs = recommend(spark, tables_dir, as_of)
     publish_recommendations(recs, sink, as_of)
     return read_published(spark, sink)
+
+
+def batch_recommendations(spark: SparkSession, tables_dir: str, as_of: str | None = None,
+                          k: int | None = None, pool: int | None = None,
+                          root: str | None = None) -> DataFrame:
+    """End-to-end: land and clean the three topics, rank, publish keyed records.
+
+    Landing quarantines bad records of every topic; the recommendation runs
+    over the landed tables; records are published under the cutoff's batch
+    tag, so a rerun with the same cutoff adds nothing. Returns the published
+    records read back.
+    """
+    from basketflow.plans import streams
+    as_of = _as_of(spark, as_of)
+    root = root or job_dir(spark, "batch_recommendations", tables_dir)
+    landed_clicks = streams.ingest_clickstream(spark, tables_dir, f"{root}/clicks")
+    landed_products = streams.ingest_product_changes(spark, tables_dir, f"{root}/products")
+    landed_rules = streams.ingest_promo_rules(spark, tables_dir, f"{root}/rules")
+    sig = Signals.from_frames(landed_clicks, landed_products, landed_rules, cutoffs_array([as_of]))
+    recs = sig.recommendations(k or param(spark, "k", K), pool or param(spark, "pool", POOL))
+    publish_recommendations(recs, f"{root}/records", as_of)
+    return read_published(spark, f"{root}/records")
