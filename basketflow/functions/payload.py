@@ -105,12 +105,11 @@ def _path(name: str) -> str:
 def _kind_ok(kind: Column, json_kind: str) -> Column:
     """True when a field's variant kind fits the declared kind (null and absent fit)."""
     allowed, _ = _KINDS[json_kind]
-    ok = kind.isNull() | (kind == F.lit("VOID"))
-    for name in allowed:
-        if name in ("DECIMAL", "OBJECT"):
-            ok = ok | kind.startswith(name)
-        else:
-            ok = ok | (kind == F.lit(name))
+    exact = [name for name in allowed if name not in ("DECIMAL", "OBJECT")]
+    ok = kind.isNull() | kind.isin("VOID", *exact)
+    for prefix in ("DECIMAL", "OBJECT"):
+        if prefix in allowed:
+            ok = ok | kind.startswith(prefix)
     return ok
 
 
@@ -137,30 +136,38 @@ def decode(records: DataFrame, spec: PayloadSpec, keep_json: bool = False) -> Da
     Returns every input column, one column per declared field (null unless the
     record is valid) and ``reason`` (null for valid records). Valid rows and
     rejects are then a filter on ``reason``.
+
+    The JSON text is parsed once; each field's kind and typed value are then
+    computed once in their own projection, so the checks that follow only
+    compare columns.
     """
     text = F.when(F.expr("is_valid_utf8(record_value)"), F.col("record_value").cast("string"))
     staged = records.withColumn("_text", text).withColumn("_json", F.expr("try_parse_json(_text)"))
 
-    kinds = {name: F.expr(f"schema_of_variant(try_variant_get(_json, '{_path(name)}', 'variant'))")
-             for name, _ in spec.fields}
-    typed = {name: _typed("_json", name, json_kind, spec) for name, json_kind in spec.fields}
-
-    bad = F.lit(False)
+    probes = []
     for name, json_kind in spec.fields:
-        wrong = ~_kind_ok(kinds[name], json_kind)
+        probes.append(F.expr(f"schema_of_variant(try_variant_get(_json, '{_path(name)}', 'variant'))")
+                      .alias(f"_k_{name}"))
+        probes.append(_typed("_json", name, json_kind, spec).alias(f"_v_{name}"))
         if json_kind == "timestamp":
-            raw = F.expr(f"try_variant_get(_json, '{_path(name)}', 'string')")
-            wrong = wrong | (raw.isNotNull() & typed[name].isNull())
+            probes.append(F.expr(f"try_variant_get(_json, '{_path(name)}', 'string')").alias(f"_r_{name}"))
         if json_kind == "int32":
-            wide = F.expr(f"try_variant_get(_json, '{_path(name)}', 'bigint')")
-            wrong = wrong | (wide.isNotNull() & typed[name].isNull())
+            probes.append(F.expr(f"try_variant_get(_json, '{_path(name)}', 'bigint')").alias(f"_r_{name}"))
+    staged = staged.select("*", *probes)
+
+    bad = F.lit(False)
+    for name, json_kind in spec.fields:
+        value_col = F.col(f"_v_{name}")
+        wrong = ~_kind_ok(F.col(f"_k_{name}"), json_kind)
+        if json_kind in ("timestamp", "int32"):
+            wrong = wrong | (F.col(f"_r_{name}").isNotNull() & value_col.isNull())
         if name in spec.enums:
-            wrong = wrong | (typed[name].isNotNull() & ~typed[name].isin(*spec.enums[name]))
+            wrong = wrong | (value_col.isNotNull() & ~value_col.isin(*spec.enums[name]))
         bad = bad | F.coalesce(wrong, F.lit(False))
 
     missing = F.lit(False)
     for name in spec.required:
-        missing = missing | typed[name].isNull()
+        missing = missing | F.col(f"_v_{name}").isNull()
 
     value = F.col("record_value")
     reason = (F.when(value.isNull() | (F.octet_length(value) == 0), F.lit(EMPTY))
@@ -170,16 +177,17 @@ def decode(records: DataFrame, spec: PayloadSpec, keep_json: bool = False) -> Da
               .when(bad, F.lit(MALFORMED))
               .when(missing, F.lit(MISSING_FIELD)))
 
-    staged = staged.withColumn("reason", reason)
-    is_delete = (F.col("op") == F.lit("delete")) if "op" in spec.names else F.lit(False)
-    out = [F.col(c) for c in records.columns]
+    staged = staged.withColumn("_reason", reason)
+    is_delete = (F.col("_v_op") == F.lit("delete")) if "op" in spec.names else F.lit(False)
     payload = []
     for name, _ in spec.fields:
-        col = F.when(F.col("reason").isNull(), typed[name])
+        col = F.when(F.col("_reason").isNull(), F.col(f"_v_{name}"))
+        if name in spec.upsert_only:
+            col = F.when(~is_delete, col)
         payload.append(col.alias(name))
-    decoded = staged.select(*out, *payload, "reason", *(["_text", "_json"] if keep_json else []))
-    if spec.upsert_only:
-        decoded = decoded.select(*[
-            F.when(~is_delete, F.col(c)).alias(c) if c in spec.upsert_only else F.col(c)
-            for c in decoded.columns])
-    return decoded
+    extra = [F.col("_text"), F.col("_json")] if keep_json else []
+    # The decoded fields leave through a one-row generator. A filter on
+    # ``reason`` then stays above it and reads the computed column; pushed
+    # below, alias substitution would re-parse the JSON once per reference.
+    decoded = F.struct(*payload, F.col("_reason").alias("reason"), *extra)
+    return staged.select(*[F.col(c) for c in records.columns], F.inline(F.array(decoded)))

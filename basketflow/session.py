@@ -15,6 +15,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Payload decoding builds wide projections of conditional expressions;
+    # inferring constraints over them grows combinatorially in the optimizer.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
