@@ -8,7 +8,8 @@ drift audit. Everything runs as built-in expressions inside the JVM.
 A record's ``reason`` is the first of these that applies, or null if valid:
 
 ``empty``          value null, zero bytes, or white space only
-``malformed``      not UTF-8, not JSON, not a JSON object, a declared field of
+``malformed``      not UTF-8, not JSON (text after the object included), not a
+                   JSON object, a declared field of
                    the wrong JSON kind, an unparseable time, or a bad ``op``
 ``missing_field``  a required field absent or null
 """
@@ -173,7 +174,8 @@ def decode(records: DataFrame, spec: PayloadSpec, keep_json: bool = False) -> Da
     reason = (F.when(value.isNull() | (F.octet_length(value) == 0), F.lit(EMPTY))
               .when(F.col("_text").isNull(), F.lit(MALFORMED))
               .when(F.col("_text").rlike(r"^\s*$"), F.lit(EMPTY))
-              .when(F.col("_json").isNull() | ~F.col("_text").rlike(r"^\s*\{"), F.lit(MALFORMED))
+              .when(F.col("_json").isNull() | ~F.col("_text").rlike(r"^\s*\{")
+                    | ~F.col("_text").rlike(r"\}\s*$"), F.lit(MALFORMED))
               .when(bad, F.lit(MALFORMED))
               .when(missing, F.lit(MISSING_FIELD)))
 

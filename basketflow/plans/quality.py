@@ -118,7 +118,7 @@ def unknown_payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
         text = F.when(F.expr("is_valid_utf8(record_value)"), F.col("record_value").cast("string"))
         staged = (raw.withColumn("_text", text)
                   .withColumn("_ok", F.expr("try_parse_json(_text)").isNotNull()
-                              & F.col("_text").rlike(r"^\s*\{")))
+                              & F.col("_text").rlike(r"^\s*\{") & F.col("_text").rlike(r"\}\s*$")))
         names = (staged.filter(F.col("_ok"))
                  .select("record_time", F.explode(F.expr("json_object_keys(_text)")).alias("field"))
                  .filter(~F.col("field").isin(*declared)))
