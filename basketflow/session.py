@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -60,14 +62,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+@lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """Hash of the library's own source, so state from other code versions is not reused."""
+    digest = hashlib.sha1()
+    package = Path(__file__).resolve().parent
+    for path in sorted(package.rglob("*")):
+        if path.suffix in (".py", ".sql"):
+            digest.update(path.relative_to(package).as_posix().encode())
+            digest.update(path.read_bytes())
+    return digest.hexdigest()[:10]
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """Stable folder under the checkpoint root for one job over given inputs.
 
-    Rerunning a job on the same inputs lands in the same folder, so its
-    idempotent writes and stream checkpoints are exercised, not bypassed.
+    Rerunning a job on the same inputs with the same code lands in the same
+    folder, so its idempotent writes and stream checkpoints are exercised,
+    not bypassed. Checkpoints left by another version of the code are never
+    resumed, since their offsets and state may not fit the new plan.
     """
     tag = hashlib.sha1("|".join(inputs).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/{job}/{tag}"
+    return f"{checkpoint_root(spark)}/{job}/{code_fingerprint()}-{tag}"
 
 
 def local_path(path: str) -> str | None:
@@ -88,3 +104,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def has_files(spark: SparkSession, pattern: str) -> bool:
+    """True when a Hadoop glob pattern matches at least one file."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(hpath)
+    return found is not None and len(found) > 0

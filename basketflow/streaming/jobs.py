@@ -19,12 +19,14 @@ from basketflow.operators.changelog import last_change
 from basketflow.operators.clicks import land_clicks, weighted
 from basketflow.operators.validate import REJECT_COLUMNS, valid_rows
 from basketflow.plans.inputs import PRODUCT_CHANGE_COLUMNS, PROMO_CHANGE_COLUMNS
-from basketflow.session import configure, path_exists
+from basketflow.session import configure, has_files, path_exists
 from basketflow.sources.topics import CLICKSTREAM, PRODUCT_CHANGE, PROMO_RULE
 from basketflow.streaming.landing import (BATCH, ClickLanding, Landing, earlier_batches,
                                           write_batch)
 from basketflow.streaming.runner import run_stream, topic_stream
 
+QUARANTINE_DDL = ("topic STRING, topic_partition INT, record_offset BIGINT, record_time TIMESTAMP, "
+                  "reason STRING, record_value BINARY")
 CLICK_TABLE_COLUMNS = ["event_id", "event_time", "user_id", "product_id", "action", "value",
                        "device", "record_time", "batch_id", "event_date"]
 
@@ -77,21 +79,31 @@ def changelog_ingest(spark: SparkSession, source: str, root: str, topic: str,
 
 def reject_quarantine(spark: SparkSession, sources: dict, root: str,
                       max_files: int | None = 1) -> DataFrame:
-    """Validate several topics live; append each reject once to one quarantine table.
+    """Validate several topics live; keep each reject once in a quarantine table.
 
     ``sources`` maps a topic name to ``(folder, glob)``. Each topic runs as
-    its own stream into Spark's exactly-once file sink.
+    its own stream; every micro-batch replaces its own ``ingest_batch``
+    partition, so restarts and retries never duplicate a reject.
     """
     configure(spark)
     spec_of = {CLICKSTREAM: CLICK_PAYLOAD, PRODUCT_CHANGE: PRODUCT_PAYLOAD, PROMO_RULE: PROMO_PAYLOAD}
+    result = spark.createDataFrame([], QUARANTINE_DDL)
     for topic, (folder, glob) in sources.items():
-        records = topic_stream(spark, folder, glob, max_files)
-        decoded = decode(records, spec_of[topic])
-        rejects = decoded.filter(F.col("reason").isNotNull()).select(
-            F.lit(topic).alias("topic"), *REJECT_COLUMNS)
         tag = topic.replace("-", "_")
-        run_stream(rejects, f"{root}/checkpoint/{tag}", path=f"{root}/quarantine/topic={tag}")
-    return spark.read.parquet(f"{root}/quarantine").select("topic", *REJECT_COLUMNS)
+        out = f"{root}/quarantine/{tag}"
+
+        def sink(batch: DataFrame, batch_id: int, spec=spec_of[topic], topic=topic, out=out) -> None:
+            decoded = decode(batch, spec)
+            rejects = decoded.filter(F.col("reason").isNotNull()).select(
+                F.lit(topic).alias("topic"), *REJECT_COLUMNS)
+            write_batch(rejects, out, batch_id)
+
+        run_stream(topic_stream(spark, folder, glob, max_files), f"{root}/checkpoint/{tag}", sink=sink)
+        # A topic without any reject has written no data file yet.
+        if has_files(spark, f"{out}/*/*.parquet"):
+            table = spark.read.parquet(out)
+            result = result.unionByName(table.select("topic", *REJECT_COLUMNS))
+    return result
 
 
 # ---------------------------------------------------------------- live state
@@ -189,7 +201,7 @@ def late_event_stream(spark: SparkSession, source: str, root: str, glob: str | N
     configure(spark)
     audit = LateAudit(spark, root, delay_seconds)
     run_stream(topic_stream(spark, source, glob, max_files), f"{root}/checkpoint", sink=audit)
-    if not path_exists(spark, f"{root}/late"):
+    if not has_files(spark, f"{root}/late/*/*.parquet"):
         return spark.createDataFrame([], "event_id BIGINT, batch_id BIGINT, event_time TIMESTAMP, "
                                          "mark TIMESTAMP, lateness_seconds DOUBLE")
     return spark.read.parquet(f"{root}/late").drop(BATCH)
