@@ -16,8 +16,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketflow.operators.joins import bounded_broadcast
 from basketflow.operators.promos import match_best_rule
 from basketflow.operators.signals import top_per_group
+from basketflow.session import materialize
+
+# Offers hold at most categories x pool rows per cutoff. Up to this many they
+# are broadcast to the shoppers; past it the join shuffles on the category,
+# and adaptive skew handling splits categories that many shoppers engage with.
+MAX_BROADCAST_OFFERS = 2_000_000
 
 
 def candidate_pool(live: DataFrame, popularity: DataFrame, pool: int) -> DataFrame:
@@ -49,14 +56,17 @@ def rank_for_users(affinity: DataFrame, offers: DataFrame, first_purchase: DataF
     ``as_of, category, product_id, popularity, rule_id, boost_pct``.
     ``first_purchase``: ``user_id, product_id, first_purchase``.
 
-    Offers are bounded by categories x pool per cutoff; Spark's adaptive
-    execution broadcasts them after measuring their size at run time, so
-    shoppers are never shuffled to meet them. Categories match as exact
-    text; null never equals.
+    Offers are bounded by categories x pool per cutoff. They are written once
+    to the checkpoint folder and, after their row count is checked, broadcast,
+    so the shopper side is never shuffled to meet them and the fan-out to
+    candidates runs in the shoppers' own tasks. Left to size estimates, the
+    planner may instead broadcast the shoppers and stream the few offer
+    partitions, putting the whole fan-out in one task. Categories match as
+    exact text; null never equals.
     """
-    offer_cols = offers.select("as_of", "category", "product_id", "popularity", "rule_id",
-                               "boost_pct")
-    scored = affinity.join(offer_cols, ["as_of", "category"])
+    offer_cols = materialize(offers.select("as_of", "category", "product_id", "popularity",
+                                           "rule_id", "boost_pct"))
+    scored = affinity.join(bounded_broadcast(offer_cols, MAX_BROADCAST_OFFERS), ["as_of", "category"])
     bought = first_purchase.select("user_id", "product_id", "first_purchase")
     scored = (scored.join(bought, ["user_id", "product_id"], "left")
               .filter(F.col("first_purchase").isNull() | (F.col("first_purchase") >= F.col("as_of"))))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketflow.functions.times import cutoffs_array, day_ends, ts_lit
 from basketflow.operators.asof import enrich_asof
 from basketflow.operators.changelog import latest_state, live_at_cutoffs, version_history
+from basketflow.operators.joins import bounded_broadcast
 from basketflow.operators.promos import rule_history, rule_state
 from basketflow.operators.reconcile import (changed_values, drift, first_seen, missing_keys,
                                             snapshot_diff)
@@ -17,6 +18,9 @@ from basketflow.session import job_dir
 
 STATE_COLUMNS = ["product_id", "version", "change_time", "category", "brand", "title",
                  "price_cents", "in_stock"]
+# Feed exports are weekly; up to this many dates the export numbering is broadcast.
+MAX_EXPORTS = 100_000
+
 FEED_VALUES = ["sku", "title", "category", "brand", "price_cents", "currency", "in_stock"]
 
 
@@ -197,11 +201,11 @@ def feed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Exports are few (one per week); number them in date order.
     seq = dates.select("snapshot_date",
                        F.row_number().over(Window.orderBy("snapshot_date")).alias("_n"))
-    numbered = feed.join(F.broadcast(seq), "snapshot_date")
+    seq = bounded_broadcast(seq, MAX_EXPORTS)
+    numbered = feed.join(seq, "snapshot_date")
     prev = numbered.select(*[F.col(c).alias(f"_old_{c}") for c in ["product_id"] + FEED_VALUES],
                            (F.col("_n") + 1).alias("_n"))
     cur = numbered.select("product_id", *FEED_VALUES, "_n")
-    nxt = seq.select((F.col("_n")).alias("_n"), F.col("snapshot_date").alias("_date"))
     joined = (cur.join(prev, (cur["_n"] == prev["_n"]) & (cur["product_id"] == prev["_old_product_id"]),
                        "full_outer")
               .select(F.coalesce(cur["_n"], prev["_n"]).alias("_n"),
@@ -210,7 +214,8 @@ def feed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
                       prev["_old_product_id"].isNotNull().alias("_in_old"),
                       *[cur[c] for c in FEED_VALUES],
                       *[prev[f"_old_{c}"] for c in FEED_VALUES]))
-    joined = joined.join(F.broadcast(nxt), "_n")  # drops the step after the last export
+    # The inner join drops the step after the last export.
+    joined = joined.join(seq.select("_n", F.col("snapshot_date").alias("_date")), "_n")
     differs = F.lit(False)
     for c in FEED_VALUES:
         differs = differs | ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))

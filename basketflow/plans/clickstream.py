@@ -9,6 +9,7 @@ from basketflow.functions.text import normalize_term
 from basketflow.functions.times import seconds_between, ts_lit, week_monday
 from basketflow.operators.clicks import weighted
 from basketflow.operators.dedupe import mark_redeliveries
+from basketflow.operators.joins import bounded_broadcast
 from basketflow.operators.pairs import basket_pairs
 from basketflow.operators.sessions import assign_sessions, sessionize as sessions_of
 from basketflow.operators.signals import (product_popularity as popularity_of, top_per_group,
@@ -18,6 +19,9 @@ from basketflow.plans import inputs
 from basketflow.plans.params import AS_OF, LATE_DELAY_SECONDS, param
 from basketflow.session import job_dir
 
+# A topic has at most this many partitions; start offsets per partition are broadcast.
+MAX_TOPIC_PARTITIONS = 100_000
+
 DEDUPED_COLUMNS = ["event_id", "event_time", "user_id", "product_id", "action", "value",
                    "topic_partition", "record_offset"]
 
@@ -302,9 +306,9 @@ def replay_from(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after each partition's start offset (partitions not listed start at 0).
 
     ``starts`` holds one row per partition, a parameter table bounded by the
-    topic's partition count, and is broadcast.
+    topic's partition count, and is broadcast once that bound is checked.
     """
-    joined = records.join(F.broadcast(starts), "topic_partition", "left")
+    joined = records.join(bounded_broadcast(starts, MAX_TOPIC_PARTITIONS), "topic_partition", "left")
     return joined.filter(F.col("record_offset") >= F.coalesce("start_offset", F.lit(0))).drop(
         "start_offset")
 

@@ -8,7 +8,7 @@ import tempfile
 from functools import lru_cache
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. All times in the data model are UTC, so day and
 # hour boundaries are computed in UTC whatever the cluster default is.
@@ -86,6 +86,16 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/{code_fingerprint()}-{tag}"
 
 
+def materialize(frame: DataFrame) -> DataFrame:
+    """Write a frame once to the shared checkpoint folder and read it back.
+
+    Cuts the lineage, so the frame is neither recomputed by each consumer nor
+    by a retry after an executor is lost.
+    """
+    checkpoint_root(frame.sparkSession)
+    return frame.checkpoint(eager=True)
+
+
 def local_path(path: str) -> str | None:
     """Filesystem path for a file: URI or plain path, None for remote URIs."""
     if path.startswith("file:"):

@@ -43,9 +43,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_scan(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer input partitions than the session has cores.
+
+    Payload decoding is CPU-bound and runs in the scan's tasks. A topic landed
+    as a few large files (or one large row group) would decode in one or two
+    tasks; hashing on the record position then spreads it over every core
+    (unlike round-robin, hashing needs no local sort to stay deterministic
+    on retry). A large table already splits into many more partitions than
+    cores and is left as it is, so this never adds a shuffle at scale.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < cores:
+        return frame.repartition(cores, "topic_partition", "record_offset")
+    return frame
+
+
 def read_topic(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
     """Read the landed records of one topic with the record envelope columns."""
-    return read_table(spark, tables_dir, TOPIC_TABLES[topic]).select(*ENVELOPE_COLUMNS)
+    records = read_table(spark, tables_dir, TOPIC_TABLES[topic]).select(*ENVELOPE_COLUMNS)
+    return spread_scan(spark, records)
 
 
 def batch_id_of(record_time) -> F.Column:
