@@ -221,13 +221,22 @@ def _deduped_clicks(spark: SparkSession, source: str, glob: str | None, max_file
 
 def popularity_window_stream(spark: SparkSession, source: str, root: str, glob: str | None = None,
                              max_files: int | None = 1, delay: str = "1 hour") -> DataFrame:
-    """Hourly product popularity, each window appended once the watermark closes it."""
+    """Hourly product popularity, each window appended once the watermark closes it.
+
+    Distinct users are counted exactly with two chained window aggregations:
+    the first keeps one row per (window, product, user) and emits it when the
+    watermark closes the window; the second counts those rows per (window,
+    product). State holds one small row per open triple instead of a
+    distinct-count sketch per window and product.
+    """
     configure(spark)
     w = weighted(_deduped_clicks(spark, source, glob, max_files, delay)).filter(
         F.col("product_id").isNotNull())
-    out = (w.groupBy(F.window("event_time", "1 hour").alias("w"), "product_id")
-           .agg(F.sum("weight").cast("bigint").alias("popularity"),
-                F.approx_count_distinct("user_id", 0.01).alias("users"))
+    per_user = (w.groupBy(F.window("event_time", "1 hour").alias("w"), "product_id", "user_id")
+                .agg(F.sum("weight").alias("_weight")))
+    out = (per_user.groupBy(F.window(F.window_time("w"), "1 hour").alias("w"), "product_id")
+           .agg(F.sum("_weight").cast("bigint").alias("popularity"),
+                F.count("user_id").alias("users"))
            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                    "product_id", "popularity", "users"))
     run_stream(out, f"{root}/checkpoint", path=f"{root}/windows")
