@@ -70,6 +70,33 @@ def test_late_stream_equals_batch(spark, small_dir, scratch):
                                     compare.spark_rows(batch)) == ""
 
 
+def heartbeat(spark, records, folder):
+    """Write one made-up valid click three days after the data, to close every window."""
+    import json
+    from datetime import timedelta
+    at = records.select(F.max("record_time")).first()[0] + timedelta(days=3)
+    payload = {"event_id": -1, "event_time": at.strftime("%Y-%m-%dT%H:%M:%S.%fZ"),
+               "user_id": -1, "product_id": None, "action": "view"}
+    spark.createDataFrame([(0, 0, at, 0, None, json.dumps(payload).encode())],
+                          records.select(*ENVELOPE_COLUMNS).schema).write.parquet(f"{folder}/step=9999")
+
+
+def test_hourly_popularity_stream_equals_batch(spark, small_dir, scratch):
+    records = read_topic(spark, small_dir, "clickstream")
+    split_by(records, "batch_id", 4, f"{scratch}/source")
+    heartbeat(spark, records, f"{scratch}/source")
+    live = jobs.popularity_window_stream(spark, f"{scratch}/source", f"{scratch}/windows")
+    batch = clickstream.product_popularity_hourly(spark, small_dir).select(*live.columns)
+    # Windows holding an event that arrived after the watermark passed it may differ.
+    clicks = inputs.clicks(spark, small_dir)
+    late = (clickstream.flag_late(clicks, 3600).join(clicks.select("event_id", "product_id"), "event_id")
+            .select(F.date_trunc("hour", "event_time").alias("window_start"), "product_id"))
+    keep = lambda frame: frame.join(late, ["window_start", "product_id"], "left_anti")
+    assert live.count() > 0
+    assert compare.first_difference(compare.spark_rows(keep(live)),
+                                    compare.spark_rows(keep(batch))) == ""
+
+
 def test_recommendation_records_round_trip(spark, small_dir, scratch):
     sink = f"{scratch}/records"
     first = recs.write_recommendation_records(spark, small_dir, sink=sink).count()
