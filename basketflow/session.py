@@ -49,13 +49,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and landed tables.
 
     Uses the folder the cluster names in ``spark.checkpoint.dir`` (or the one
-    set on the SparkContext). Only when neither is set, as in local runs and
-    tests, a private folder is created and registered as the checkpoint dir.
+    set on the SparkContext). Only when neither is set in a local-mode
+    session, as in tests, a private folder is created and registered as the
+    checkpoint dir; a cluster session without one is an error, since a
+    machine-local folder is not visible to other executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder for checkpoints and "
+                             "landed tables")
         root = tempfile.mkdtemp(prefix="basketflow-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root

@@ -13,7 +13,9 @@ sys.path.insert(0, str(Path(__file__).resolve().parent))
 def spark():
     from basketflow.session import build_session
     session = build_session("local[4]", "tests", shuffle_partitions=8)
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="basketflow-tests-"))
+    # Keep a checkpoint folder the environment names; only a bare local run gets its own.
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="basketflow-tests-"))
     yield session
     session.stop()
 
