@@ -37,7 +37,9 @@ def build_session(master: str = "local[*]", app: str = "basketflow",
     builder = (SparkSession.builder.master(master).appName(app)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+               # Remove checkpoint files of frames that are no longer referenced.
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     for key, value in {**SESSION_DEFAULTS, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
