@@ -153,6 +153,32 @@ def recommendation_churn(spark: SparkSession, tables_dir: str, first_day: str |
             .filter((F.size("added") > 0) | (F.size("removed") > 0)))
 
 
+def recommendation_hit_rate(spark: SparkSession, tables_dir: str, first_day: str | None = None,
+                            last_day: str | None = None) -> DataFrame:
+    """Offline evaluation: how many recommended products shoppers engaged with the next day.
+
+    For every daily cutoff of the backfill, each recommended product counts
+    as a hit when its shopper viewed, clicked or bought it in the day that
+    follows the cutoff (``[as_of, as_of + 1 day)``), and as bought when that
+    engagement was a purchase. One row per ``(as_of, slot)`` with the number
+    of recommendations, hits, purchases and the hit rate.
+
+    Engagements are first reduced to one row per (day, shopper, product), so
+    the join back to the recommendations is an equi-join of two aggregates.
+    """
+    recs = daily_recommendation_backfill(spark, tables_dir, first_day, last_day)
+    engaged = (weighted(inputs.clicks(spark, tables_dir)).filter(F.col("product_id").isNotNull())
+               .groupBy(F.date_trunc("day", "event_time").alias("as_of"), "user_id", "product_id")
+               .agg(F.max(F.col("action") == F.lit("purchase")).alias("_bought")))
+    scored = recs.join(engaged, ["as_of", "user_id", "product_id"], "left")
+    return (scored.groupBy("as_of", "slot")
+            .agg(F.count(F.lit(1)).alias("recommended"),
+                 F.count("_bought").alias("hits"),
+                 F.count_if(F.col("_bought")).alias("purchases"))
+            .withColumn("hit_rate", F.col("hits") / F.col("recommended"))
+            .select("as_of", "slot", "recommended", "hits", "purchases", "hit_rate"))
+
+
 def recommendation_coverage(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """Reach of the recommendations per slot, and the shoppers active before the cutoff."""
     as_of = _as_of(spark, as_of)
