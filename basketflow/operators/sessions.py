@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,25 +18,28 @@ EVENT_ORDER = ["event_time", "event_id"]
 
 
 def assign_sessions(clicks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
-                    chunk_seconds: int = SESSION_CHUNK_SECONDS) -> DataFrame:
+                    chunk_seconds: int = SESSION_CHUNK_SECONDS,
+                    keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """Tag every event with ``session_start``, the time of its session's first event.
 
-    Events of a user are ordered by ``(event_time, event_id)``; an event opens
-    a session when the gap to the previous one exceeds ``gap_seconds`` (a gap
+    Events of a user (or of each ``keys`` combination, such as user and
+    device) are ordered by ``(event_time, event_id)``; an event opens a
+    session when the gap to the previous one exceeds ``gap_seconds`` (a gap
     of exactly the threshold stays). Tied times are never split.
     """
+    keys = list(keys)
     staged = clicks.withColumn("_chunk", time_chunk("event_time", chunk_seconds))
-    staged = neighbour(staged, ["user_id"], EVENT_ORDER, "_chunk", name="_prev")
+    staged = neighbour(staged, keys, EVENT_ORDER, "_chunk", name="_prev")
     gap = F.unix_micros("event_time") - F.unix_micros(F.col("_prev.event_time"))
     opens = F.col("_prev").isNull() | (gap > F.lit(gap_seconds * 1_000_000))
     staged = staged.withColumn("_open", F.when(opens, F.col("event_time"))).drop("_prev")
-    staged = running_max(staged, ["user_id"], EVENT_ORDER, "_chunk", "_open", "session_start")
+    staged = running_max(staged, keys, EVENT_ORDER, "_chunk", "_open", "session_start")
     return staged.drop("_open", "_chunk")
 
 
-def summarize_sessions(tagged: DataFrame) -> DataFrame:
+def summarize_sessions(tagged: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """One row per session from events tagged by :func:`assign_sessions`."""
-    return (tagged.groupBy("user_id", "session_start")
+    return (tagged.groupBy(*keys, "session_start")
             .agg(F.max("event_time").alias("last_event"),
                  F.count(F.lit(1)).alias("events"),
                  F.count_if(F.col("action") == F.lit("purchase")).alias("purchases"),

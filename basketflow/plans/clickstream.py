@@ -11,7 +11,8 @@ from basketflow.operators.clicks import weighted
 from basketflow.operators.dedupe import mark_redeliveries
 from basketflow.operators.joins import bounded_broadcast
 from basketflow.operators.pairs import basket_pairs
-from basketflow.operators.sessions import assign_sessions, sessionize as sessions_of
+from basketflow.operators.sessions import (assign_sessions, sessionize as sessions_of,
+                                          summarize_sessions)
 from basketflow.operators.signals import (product_popularity as popularity_of, top_per_group,
                                           user_purchases as purchases_of, user_state as state_of,
                                           windowed_popularity)
@@ -37,6 +38,27 @@ def sessionize(spark: SparkSession, tables_dir: str) -> DataFrame:
         "user_id", "session_start", "last_event", "events", "purchases", "products")
 
 
+def sessionize_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions per shopper and device, for cross-device journeys.
+
+    The same 30-minute gap rule as ``sessionize``, applied to each shopper's
+    events on one device; ``devices`` then counts how many devices the
+    shopper used in sessions that started that UTC day, so journeys that
+    hop devices stand out. Events without a device form their own group.
+    """
+    clicks = inputs.clicks(spark, tables_dir).select(
+        "user_id", "event_time", "event_id", "action", "product_id",
+        F.coalesce("device", F.lit("")).alias("_device"), F.col("device").isNull().alias("_no_device"))
+    keys = ["user_id", "_device", "_no_device"]
+    sessions = (summarize_sessions(assign_sessions(clicks, keys=keys), keys)
+                .withColumn("_day", F.to_date("session_start")))
+    per_day = (sessions.groupBy("user_id", "_day")
+               .agg(F.count_distinct("_device", "_no_device").alias("devices")))
+    return (sessions.join(per_day, ["user_id", "_day"])
+            .select("user_id", F.when(~F.col("_no_device"), F.col("_device")).alias("device"),
+                    "session_start", "last_event", "events", "purchases", "products", "devices"))
+
+
 def session_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day of session start: sessions, bounces, mean size and length, converting."""
     s = sessions_of(inputs.clicks(spark, tables_dir))

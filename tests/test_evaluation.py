@@ -32,3 +32,36 @@ def test_hit_rate_matches_brute_force(spark, scale):
     assert {k: v[:3] for k, v in got.items()} == want
     assert all(v[3] == v[1] / v[0] for v in got.values())
     assert sum(v[1] for v in want.values()) > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_device_sessions_match_brute_force(spark, scale):
+    from basketflow.plans import clickstream
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    got = sorted((r.user_id, r.device, r.session_start, r.last_event, r.events, r.purchases,
+                  r.products, r.devices)
+                 for r in clickstream.sessionize_by_device(spark, tables).collect())
+
+    streams = {}
+    for c in inputs.clicks(spark, tables).select("user_id", "device", "event_time", "event_id",
+                                                 "action", "product_id").collect():
+        streams.setdefault((c.user_id, c.device), []).append(c)
+    sessions = []
+    for (user, device), events in streams.items():
+        events.sort(key=lambda c: (c.event_time, c.event_id))
+        current = []
+        for c in events:
+            if current and c.event_time - current[-1].event_time > timedelta(minutes=30):
+                sessions.append((user, device, current))
+                current = []
+            current.append(c)
+        sessions.append((user, device, current))
+    devices = {}
+    for user, device, events in sessions:
+        devices.setdefault((user, events[0].event_time.date()), set()).add(device)
+    want = sorted((user, device, ev[0].event_time, max(c.event_time for c in ev), len(ev),
+                   sum(c.action == "purchase" for c in ev),
+                   len({c.product_id for c in ev if c.product_id is not None}),
+                   len(devices[(user, ev[0].event_time.date())]))
+                  for user, device, ev in sessions)
+    assert got == want
