@@ -121,5 +121,28 @@ def promo_effectiveness(spark: SparkSession, tables_dir: str, as_of: str | None
                  F.avg(F.col("boost_pct").cast("double")).alias("avg_boost_pct")))
 
 
+def promo_uplift_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and category: conversion of boosted against unboosted products.
+
+    Engaging clicks (view, click, purchase) on live products are split by
+    whether a promotion boosted the product at the event's time. For each
+    side: engaging events, purchases and purchases per event; ``uplift`` is
+    the boosted rate minus the unboosted one (null when a side has no
+    events). Everything is one grouped aggregate over the matched clicks.
+    """
+    m = weighted(promos_at_event(spark, tables_dir))
+    boosted = F.col("boost_pct") > F.lit(0)
+    bought = F.col("action") == F.lit("purchase")
+    rate = lambda purchases, events: F.when(F.col(events) > 0, F.col(purchases) / F.col(events))
+    return (m.groupBy(F.to_date("event_time").alias("day"), "category")
+            .agg(F.count_if(boosted).alias("boosted_events"),
+                 F.count_if(boosted & bought).alias("boosted_purchases"),
+                 F.count_if(~boosted).alias("plain_events"),
+                 F.count_if(~boosted & bought).alias("plain_purchases"))
+            .withColumn("boosted_rate", rate("boosted_purchases", "boosted_events"))
+            .withColumn("plain_rate", rate("plain_purchases", "plain_events"))
+            .withColumn("uplift", F.col("boosted_rate") - F.col("plain_rate")))
+
+
 def product_history_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product_history(spark, tables_dir)

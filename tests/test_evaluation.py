@@ -65,3 +65,30 @@ def test_device_sessions_match_brute_force(spark, scale):
                    len(devices[(user, ev[0].event_time.date())]))
                   for user, device, ev in sessions)
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_promo_uplift_recounts_matched_clicks(spark, scale):
+    from basketflow.plans import reports
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    got = {(r.day, r.category): (r.boosted_events, r.boosted_purchases, r.plain_events,
+                                 r.plain_purchases, r.uplift)
+           for r in reports.promo_uplift_daily(spark, tables).collect()}
+    counts = {}
+    for r in reports.promos_at_event(spark, tables).collect():
+        if r.action not in ENGAGING:
+            continue
+        c = counts.setdefault((r.event_time.date(), r.category), [0, 0, 0, 0])
+        side = 0 if r.boost_pct > 0 else 2
+        c[side] += 1
+        c[side + 1] += r.action == "purchase"
+    want = {}
+    for key, (be, bp, pe, pp) in counts.items():
+        uplift = bp / be - pp / pe if be and pe else None
+        want[key] = (be, bp, pe, pp, uplift)
+    assert got.keys() == want.keys()
+    for key, value in want.items():
+        assert got[key][:4] == value[:4]
+        assert (got[key][4] is None) == (value[4] is None)
+        if value[4] is not None:
+            assert abs(got[key][4] - value[4]) < 1e-12
