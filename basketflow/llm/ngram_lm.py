@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -128,7 +129,7 @@ def fit(training: DataFrame, text: str = "text", filter_bytes: int = FILTER_BYTE
     def merge(key: tuple, table: pa.Table) -> pa.Table:
         found = []
         for order in (1, 2):
-            rows = table.filter(pa.compute.equal(table["order"], order))
+            rows = table.filter(pc.equal(table["order"], order))
             sent = rows["hashes"].to_pylist()
             hashes = np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(x, np.uint64) if order == 1 else unpack48(x) for x in sent]])
             counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), "<u4").astype(np.int64)

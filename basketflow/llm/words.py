@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 
@@ -93,7 +94,7 @@ def runs_of(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(batch: pa.RecordBatch | pa.Table, column: str, size: int = SLICE_BYTES) -> Iterator:
     """Cut a batch so that each part has about ``size`` bytes of text, one row at least."""
-    lengths = pa.compute.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
+    lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
     part = np.cumsum(lengths, dtype=np.int64) // size
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
     for start, end in zip(cuts, cuts[1:]):
