@@ -93,7 +93,7 @@ def without_repeats(documents: DataFrame, row_id: str = "doc_id", text: str = "t
         return pa.table({"chunk": table["chunk"].take(full), "runs": pa.array([runs[cuts[x]:cuts[x + 1]].tobytes() for x in full], pa.binary())})
 
     def candidates(key: tuple, table: pa.Table, shared: pa.Table) -> pa.Table:
-        """The windows around shared blocks, with the smallest and largest id that has them here."""
+        """The windows around shared blocks, with the smallest id that has them here and its distance to the largest (0 mostly)."""
         words, ids = _read(table)
         runs, starts = runs_of(words, block)
         hits = np.zeros(len(words.hashes) + 1, np.int64)
@@ -111,11 +111,12 @@ def without_repeats(documents: DataFrame, row_id: str = "doc_id", text: str = "t
         full = np.flatnonzero(np.diff(cuts))
         cut = lambda values: pa.array([values[cuts[p]:cuts[p + 1]].tobytes() for p in full], pa.binary())
         return pa.table({"part": pa.array(full, pa.int32()), "chunk": pa.array([key[0].as_py()] * len(full), pa.int64()),
-                         "windows": cut(windows), "low": cut(low), "high": cut(high)})
+                         "windows": cut(windows), "low": cut(low), "span": cut(high - low)})
 
     def earliest(table: pa.Table) -> pa.Table:
         """Tell each chunk the first document of those windows that a later document has there."""
-        windows, low, high = (_joined(table[c], kind) for c, kind in (("windows", "u8"), ("low", "i8"), ("high", "i8")))
+        windows, low, span = (_joined(table[c], kind) for c, kind in (("windows", "u8"), ("low", "i8"), ("span", "i8")))
+        high = low + span
         sender = np.repeat(np.arange(len(table)), [len(x) // 8 for x in table["windows"].to_pylist()])
         order = np.lexsort((low, windows))
         windows, low, high, sender = windows[order], low[order], high[order], sender[order]
@@ -158,7 +159,7 @@ def without_repeats(documents: DataFrame, row_id: str = "doc_id", text: str = "t
     shared = (by_chunk.applyInArrow(probe, "part int, chunk long, runs binary, flags binary")
               .groupBy("part").applyInArrow(share, "chunk long, runs binary"))
     windows = by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(
-        candidates, "part int, chunk long, windows binary, low binary, high binary")
+        candidates, "part int, chunk long, windows binary, low binary, span binary")
     earlier = windows.groupBy("part").applyInArrow(earliest, "chunk long, windows binary, low binary")
     found = by_chunk.cogroup(earlier.groupBy("chunk")).applyInArrow(
         remove, "id long, n_words long, n_removed long, repeats array<struct<start:int,end:int>>, kept string")
