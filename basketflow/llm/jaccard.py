@@ -28,7 +28,7 @@ SIMILARITY = 75  # percent
 SKETCH_WORDS = 16
 # Sets that share a segment are paired at once up to this number. Beyond it,
 # they are first tied to one of them, and only those still apart are paired.
-PAIRED_AT_ONCE = 16
+PAIRED_AT_ONCE = 32
 BLOCK_SETS = 2048
 # Bits of the map of texts to be read again.
 MARKS = 1 << 26
@@ -63,11 +63,41 @@ def set_keys(sets: Words) -> np.ndarray:
     return np.where(sizes > 0, mixed(sums[sets.offsets[1:]] - sums[sets.offsets[:-1]] + sizes.astype(np.uint64)), np.uint64(0))
 
 
-def sketches(sets: Words) -> np.ndarray:
-    """Parity bits of each set: two sketches differ in no more bits than the sets have shingles apart."""
-    bits = SKETCH_WORDS * 64
-    ones = np.bincount(sets.owner * bits + (mixed(sets.hashes) % np.uint64(bits)).astype(np.int64), minlength=(len(sets.offsets) - 1) * bits)
-    return np.packbits((ones & 1).astype(bool).reshape(-1, bits), axis=1, bitorder="little").view(np.uint64)
+def sketches(sets: Words) -> list[bytes]:
+    """Parity bits of each set: two sketches differ in no more bits than the sets have shingles apart.
+
+    Larger sets have longer sketches, else all bits would be as good as random.
+    """
+    sizes, found = np.diff(sets.offsets), np.empty(len(sets.offsets) - 1, object)
+    doublings = np.ceil(np.log2(np.maximum(sizes / (SKETCH_WORDS * 64), 1))).astype(np.int64)
+    for doubling in np.unique(doublings):
+        own = doublings == doubling
+        bits = SKETCH_WORDS * 64 << int(doubling)
+        row, values = np.repeat(np.arange(own.sum()), sizes[own]), sets.hashes[np.repeat(own, sizes)]
+        ones = np.bincount(row * bits + (mixed(values) % np.uint64(bits)).astype(np.int64), minlength=int(own.sum()) * bits)
+        packed = np.packbits((ones & 1).astype(bool).reshape(-1, bits), axis=1, bitorder="little")
+        found[own] = [x.tobytes() for x in packed]
+    return found.tolist()
+
+
+def as_long(found: list[bytes], length: int) -> np.ndarray:
+    """Sketches as rows of numbers, the longer ones folded to ``length`` bytes."""
+    folded = np.empty((len(found), length // 8), np.uint64)
+    lengths = np.array([len(x) for x in found])
+    for own in np.unique(lengths):
+        rows = np.flatnonzero(lengths == own)
+        folded[rows] = np.bitwise_xor.reduce(np.frombuffer(b"".join(found[i] for i in rows), np.uint64).reshape(len(rows), -1, length // 8), axis=1)
+    return folded
+
+
+def bits_apart(one: list[bytes], other: list[bytes]) -> np.ndarray:
+    """In how many bits the sketches of each pair differ, at the shorter one's length."""
+    lengths, apart = np.array([min(len(a), len(b)) for a, b in zip(one, other)]), np.zeros(len(one), np.int64)
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        left, right = (as_long([side[i] for i in rows], length) for side in (one, other))
+        apart[rows] = np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64)
+    return apart
 
 
 def most_apart(one: np.ndarray, other: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray:
@@ -93,6 +123,26 @@ def _bands(similarity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return lower, np.where(use, varied, whole), use
 
 
+def entered(sizes: np.ndarray, band: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray:
+    """With how many segments sets of these sizes are entered in a band.
+
+    That is an eighth more than similar sets may differ in, so that they meet
+    in several segments and chance pairs, which meet in few, need no look.
+    """
+    lower, segments, varied = _bands(similarity)
+    partner = np.minimum(lower[band + 1] - 1, sizes * 100 // similarity)
+    apart = most_apart(sizes, partner, similarity) + 1
+    return np.where(varied[band], segments[band], np.minimum(apart + apart // 8, segments[band])).astype(np.int64)
+
+
+def least_met(one: np.ndarray, other: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray:
+    """In how many entries two sets of these sizes meet at least if they are similar."""
+    lower, _, varied = _bands(similarity)
+    band = np.searchsorted(lower, np.maximum(one, other), "right") - 1
+    common = np.minimum(entered(one, band, similarity), entered(other, band, similarity)) - most_apart(one, other, similarity)
+    return np.where(varied[band], 1, np.maximum(common, 1)).astype(np.int64)
+
+
 def segment_entries(sets: Words, shift: int, similarity: int = SIMILARITY) -> tuple[np.ndarray, np.ndarray]:
     """(entry, set) for all sets: as members of their band (shift 0) or as small partners in the next (1)."""
     lower, segments, varied = _bands(similarity)
@@ -109,12 +159,11 @@ def segment_entries(sets: Words, shift: int, similarity: int = SIMILARITY) -> tu
     of_set = np.repeat(np.arange(len(sizes)), count)
     salt = (np.arange(base[-1]) - base[of_set]).astype(np.uint64) * _PRIME + mixed(band[of_set].astype(np.uint64) + np.uint64(1))
     entries = mixed(sums + salt)
-    # Equal segments rank alike in both sets, and no more than ``apart`` others come before the first of them.
-    partner = np.minimum(lower[np.minimum(band + 1, len(lower) - 1)] - 1, sizes * 100 // similarity)
-    room = np.where(varied[np.minimum(band, len(varied) - 1)], count, most_apart(sizes, partner, similarity) + 1)
+    # Equal segments rank alike in both sets, and only differing ones can come before the first of them.
+    room = entered(sizes, band, similarity)
     order = np.lexsort((entries, -held, of_set))
     kept = order[np.arange(len(order)) - base[of_set] < room[of_set]]
-    lacking = np.flatnonzero(varied[np.minimum(band, len(varied) - 1)][owner])
+    lacking = np.flatnonzero(varied[band][owner])
     lack = mixed(sums[place[lacking]] - values[lacking] + salt[place[lacking]])
     return np.concatenate((entries[kept], lack)), np.concatenate((of_set[kept], owner[lacking]))
 
@@ -129,12 +178,13 @@ def _pairs_of(first: np.ndarray, sizes: np.ndarray, members: np.ndarray) -> np.n
     return np.concatenate(found)
 
 
-def _unique_pairs(pairs: np.ndarray) -> np.ndarray:
-    order = np.lexsort((pairs[:, 1], pairs[:, 0]))
-    pairs = pairs[order]
+def _unique_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different pairs, and how often each was there."""
+    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
     kept = np.ones(len(pairs), bool)
     kept[1:] = (pairs[1:] != pairs[:-1]).any(axis=1)
-    return pairs[kept]
+    first = np.flatnonzero(kept)
+    return pairs[first], np.diff(np.append(first, len(pairs)))
 
 
 class NearCopies:
@@ -158,10 +208,14 @@ class NearCopies:
                 sets = shingle_sets(array_of(part["text"]))
                 yield pa.RecordBatch.from_pydict({
                     "id": part["id"], "row": part["row"], "n_shingles": pa.array(np.diff(sets.offsets)),
-                    "key": pa.array(set_keys(sets).view(np.int64)), "sketch": pa.array([x.tobytes() for x in sketches(sets)], pa.binary())})
+                    "key": pa.array(set_keys(sets).view(np.int64)), "sketch": pa.array(sketches(sets), pa.binary())})
 
     def candidates(self) -> DataFrame:
-        """(a, b, entry, size): pairs to compare, and with an entry the members (a) of a large group."""
+        """(a, b, entry, size): pairs to compare, and with an entry the members (a) of a large group.
+
+        Similar sets that share no large group meet in as many small ones as
+        ``least_met`` says; other pairs are left out.
+        """
         bits, similarity = self.part_bits, self.similarity
 
         def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +230,7 @@ class NearCopies:
                     new &= (keys != 0) & ~np.isin(keys, seen)
                     seen = np.concatenate((seen, keys[new]))
                     sets = Words(sets.hashes[np.repeat(new, np.diff(sets.offsets))], np.concatenate(([0], np.cumsum(np.diff(sets.offsets)[new]))))
-                    keys = keys[new]
+                    keys, sizes = keys[new], np.diff(sets.offsets)
                     entries, owner = map(np.concatenate, zip(*(segment_entries(sets, shift, similarity) for shift in (0, 1))))
                     order = np.lexsort((owner, entries >> np.uint64(64 - bits)))
                     entries, owner = entries[order], owner[order]
@@ -185,10 +239,10 @@ class NearCopies:
                     for number in np.flatnonzero(np.diff(cuts)).tolist():
                         own = owner[cuts[number]:cuts[number + 1]]
                         first = groups_of(own)
-                        rows.append({"part": number, "keys": keys[own[first]].tobytes(), "counts": np.diff(np.append(first, len(own))).astype("<u4").tobytes(),
+                        rows.append({"part": number, "keys": keys[own[first]].tobytes(), "sizes": sizes[own[first]].astype("<u4").tobytes(), "counts": np.diff(np.append(first, len(own))).astype("<u4").tobytes(),
                                      "entries": pack48(short_key(entries[cuts[number]:cuts[number + 1]], bits))})
                     if rows:
-                        yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("entries", pa.binary())]))
+                        yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("part", pa.int32()), ("keys", pa.binary()), ("sizes", pa.binary()), ("counts", pa.binary()), ("entries", pa.binary())]))
 
         def meet(table: pa.Table) -> pa.Table:
             joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
@@ -209,15 +263,25 @@ class NearCopies:
             sizes = np.diff(np.append(first, len(entries)))
             large = np.flatnonzero(np.repeat(sizes > PAIRED_AT_ONCE, sizes))
             heads = np.repeat(keys[first], sizes)[large] if len(first) else keys
-            ties = np.stack((heads, keys[large]), axis=1)
-            pairs = _unique_pairs(np.concatenate((_pairs_of(first, sizes, keys), ties[ties[:, 0] != ties[:, 1]])))
-            none, groups = [None] * len(pairs), np.repeat(sizes, sizes)[large]
-            return pa.table({"a": np.concatenate((pairs[:, 0], keys[large])), "b": pa.array([*pairs[:, 1].tolist(), *[None] * len(large)], pa.int64()),
-                             "entry": pa.array([*none, *entries[large].view(np.int64).tolist()], pa.int64()),
-                             "size": pa.array([*none, *groups.tolist()], pa.int64())})
-
-        return (self.texts.select("text").mapInArrow(enter, "part int, keys binary, counts binary, entries binary")
-                .groupBy("part").applyInArrow(meet, "a long, b long, entry long, size long"))
+            ties, _ = _unique_pairs(np.stack((heads, keys[large]), axis=1))
+            ties = ties[ties[:, 0] != ties[:, 1]]
+            pairs, met = _unique_pairs(_pairs_of(first, sizes, keys))
+            names, at = np.unique(joined("keys", "i8"), return_index=True)
+            size_of = lambda column: joined("sizes", "<u4")[at].astype(np.int64)[np.searchsorted(names, column)]
+            needed = least_met(size_of(pairs[:, 0]), size_of(pairs[:, 1]), similarity)
+            count = len(pairs) + len(ties)
+            missing = lambda values, before: pa.array(np.concatenate((np.zeros(before, np.int64), values)), mask=np.arange(before + len(values)) < before)
+            ends = np.concatenate((pairs[:, 1], ties[:, 1], np.zeros(len(large), np.int64)))
+            return pa.table({"a": np.concatenate((pairs[:, 0], ties[:, 0], keys[large])), "b": pa.array(ends, mask=np.arange(len(ends)) >= count),
+                             "entry": missing(entries[large].view(np.int64), count), "size": missing(np.repeat(sizes, sizes)[large], count),
+                             "met": np.concatenate((met, np.ones(len(ties) + len(large), np.int64))),
+                             "needed": np.concatenate((needed, np.zeros(len(ties) + len(large), np.int64)))})
+
+        # A tie needs no more than itself, whatever the same pair needs elsewhere.
+        return (self.texts.select("text").mapInArrow(enter, "part int, keys binary, sizes binary, counts binary, entries binary")
+                .groupBy("part").applyInArrow(meet, "a long, b long, entry long, size long, met long, needed long")
+                .groupBy("a", "b", "entry").agg(F.max("size").alias("size"), F.sum("met").alias("met"), F.min("needed").alias("needed"))
+                .filter("met >= needed").select("a", "b", "entry", "size"))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) whose sets are similar."""
@@ -229,8 +293,7 @@ class NearCopies:
 
         def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                one, other = (np.frombuffer(b"".join(batch[f"sketch_{x}"].to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS) for x in "ab")
-                apart = np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64)
+                apart = bits_apart(batch["sketch_a"].to_pylist(), batch["sketch_b"].to_pylist())
                 kept = apart <= most_apart(batch["size_a"].to_numpy(), batch["size_b"].to_numpy(), similarity)
                 yield batch.select(["a", "b"]).filter(pa.array(kept))
 
@@ -275,20 +338,21 @@ class NearCopies:
         def compare(table: pa.Table) -> pa.Table:
             table = table.sort_by("group")
             keys, sizes, component, group = (table[c].to_numpy() for c in ("key", "n", "component", "group"))
-            bits = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(-1, SKETCH_WORDS)
+            sent = table["sketch"].to_pylist()
             first, found = groups_of(group), [np.zeros((0, 2), np.int64)]
             for start, end in zip(first.tolist(), [*first[1:].tolist(), len(keys)]):
                 names, counts = np.unique(component[start:end], return_counts=True)
                 if len(names) == 1:
                     continue
+                bits = as_long(sent[start:end], min(map(len, sent[start:end])))
                 # Two sets apart can't both be in the largest component.
-                for one in start + np.flatnonzero(component[start:end] != names[counts.argmax()]):
-                    apart = np.bitwise_count(bits[start:end] ^ bits[one]).sum(axis=1, dtype=np.int64)
-                    near = (apart <= most_apart(sizes[start:end], sizes[one], similarity)) & (component[start:end] != component[one])
+                for one in np.flatnonzero(component[start:end] != names[counts.argmax()]):
+                    apart = np.bitwise_count(bits ^ bits[one]).sum(axis=1, dtype=np.int64)
+                    near = (apart <= most_apart(sizes[start:end], sizes[start + one], similarity)) & (component[start:end] != component[start + one])
                     others = keys[start:end][near]
                     if len(others):
-                        found.append(np.stack((np.minimum(others, keys[one]), np.maximum(others, keys[one])), axis=1))
-            pairs = _unique_pairs(np.concatenate(found))
+                        found.append(np.stack((np.minimum(others, keys[start + one]), np.maximum(others, keys[start + one])), axis=1))
+            pairs, _ = _unique_pairs(np.concatenate(found))
             return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
         return rows.groupBy(F.pmod("group", F.lit(parts)).alias("part")).applyInArrow(compare, "a long, b long")
