@@ -165,7 +165,7 @@ def feed_catalog_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed export, products whose feed price or stock disagrees with the changelog."""
     feed = inputs.catalog_snapshots(spark, tables_dir).select(
         "snapshot_date", "product_id", F.col("price_cents").alias("feed_price_cents"),
-        F.col("in_stock").alias("feed_in_stock"))
+        F.col("in_stock").alias("feed_in_stock"), F.lit(True).alias("_in_feed"))
     dates = feed.select("snapshot_date").distinct()
     # Cutoffs are the export days at 00:00 UTC; the list of export days is
     # one row per export, gathered as an array by a scalar subquery.
@@ -174,10 +174,10 @@ def feed_catalog_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     live = live_at_cutoffs(history, F.col("_cutoffs")).select(
         F.to_date("as_of").alias("snapshot_date"), "product_id",
         F.col("price_cents").alias("catalog_price_cents"),
-        F.col("in_stock").alias("catalog_in_stock"))
+        F.col("in_stock").alias("catalog_in_stock"), F.lit(True).alias("_in_catalog"))
     both = feed.join(live, ["snapshot_date", "product_id"], "full_outer")
-    in_feed = F.col("feed_in_stock").isNotNull()
-    in_cat = F.col("catalog_in_stock").isNotNull()
+    in_feed = F.col("_in_feed").isNotNull()
+    in_cat = F.col("_in_catalog").isNotNull()
     side = (F.when(in_feed & in_cat, F.lit("both")).when(in_feed, F.lit("feed_only"))
             .otherwise(F.lit("catalog_only")))
     differs = (~F.col("feed_price_cents").eqNullSafe(F.col("catalog_price_cents"))

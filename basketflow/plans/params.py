@@ -19,8 +19,6 @@ K = 3
 POOL = 10
 # Lateness bound for late-event audits, in seconds.
 LATE_DELAY_SECONDS = 3600
-# Redelivery bound of the live dedupe, in seconds.
-REDELIVERY_BOUND_SECONDS = 24 * 3600
 
 
 def param(spark: SparkSession, name: str, default):

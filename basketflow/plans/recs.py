@@ -42,6 +42,7 @@ class Signals:
     def _build(self, clicks: DataFrame, product_changes: DataFrame, promo_changes: DataFrame,
                cutoffs: Column) -> None:
         self.cutoffs = cutoffs
+        self.users = None  # with a table of users, only these get recommendations
         self.clicks = clicks.select("event_id", "event_time", "user_id", "product_id", "action")
         self.weighted = weighted(self.clicks)
         self.history = version_history(product_changes, "product_id")
@@ -53,7 +54,8 @@ class Signals:
                                      {"popularity": F.sum("weight").cast("bigint")})
 
     def affinity(self) -> DataFrame:
-        enriched = enrich_asof(self.weighted, self.history, fields=("category",))
+        clicks = self.weighted if self.users is None else self.weighted.join(self.users, "user_id", "left_semi")
+        enriched = enrich_asof(clicks, self.history, fields=("category",))
         rows = enriched.filter(F.col("version").isNotNull())
         return cumulative_at_cutoffs(rows, "event_time", self.cutoffs, ["user_id", "category"],
                                      {"affinity": F.sum("weight").cast("bigint")})
@@ -245,4 +247,4 @@ def batch_recommendations(spark: SparkSession, tables_dir: str, as_of: str | Non
     sig = Signals.from_frames(landed_clicks, landed_products, landed_rules, cutoffs_array([as_of]))
     recs = sig.recommendations(k or param(spark, "k", K), pool or param(spark, "pool", POOL))
     publish_recommendations(recs, f"{root}/records", as_of)
-    return read_published(spark, f"{root}/records")
+    return read_published(spark, f"{root}/records").filter(F.col("as_of") == ts_lit(as_of))

@@ -1,7 +1,6 @@
 """Streaming jobs run over a folder of landed topic tables.
 
-Each job streams the topic's Parquet file (``pathGlobFilter`` picks it from
-the folder) with ``availableNow`` and a checkpoint under the session's
+Each job streams the topic's Parquet file or folder of part files with ``availableNow`` and a checkpoint under the session's
 checkpoint root; rerunning resumes from that checkpoint and adds nothing.
 """
 
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.plans import inputs
-from basketflow.plans.params import K, LATE_DELAY_SECONDS, POOL, REDELIVERY_BOUND_SECONDS, param
+from basketflow.plans.params import K, LATE_DELAY_SECONDS, POOL, param
 from basketflow.session import job_dir
 from basketflow.sources.topics import CLICKSTREAM, PRODUCT_CHANGE, PROMO_RULE, TOPIC_TABLES
 from basketflow.streaming import jobs
@@ -58,9 +57,7 @@ def stream_user_state(spark: SparkSession, tables_dir: str, root: str | None = N
 def stream_dedupe_clicks(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Redelivered clicks dropped from the live stream."""
     root = root or job_dir(spark, "stream_dedupe_clicks", tables_dir)
-    bound = param(spark, "redelivery_bound_seconds", REDELIVERY_BOUND_SECONDS)
-    return jobs.dedupe_stream(spark, tables_dir, root, CLICK_GLOB, bound_seconds=bound).select(
-        *DEDUPED_COLUMNS)
+    return jobs.dedupe_stream(spark, tables_dir, root, CLICK_GLOB).select(*DEDUPED_COLUMNS)
 
 
 def stream_late_events(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

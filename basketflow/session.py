@@ -81,6 +81,18 @@ def code_fingerprint() -> str:
     return digest.hexdigest()[:10]
 
 
+def _state_of(spark: SparkSession, inputs: tuple[str, ...]) -> list[tuple]:
+    """Size, file count and newest change of each input folder, so that changed input is a new job."""
+    found = []
+    for path in inputs:
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(hpath):
+            held, entries = fs.getContentSummary(hpath), fs.listStatus(hpath)
+            found.append((held.getLength(), held.getFileCount(), max((x.getModificationTime() for x in entries), default=0)))
+    return found
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """Stable folder under the checkpoint root for one job over given inputs.
 
@@ -89,7 +101,7 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     not bypassed. Checkpoints left by another version of the code are never
     resumed, since their offsets and state may not fit the new plan.
     """
-    tag = hashlib.sha1("|".join(inputs).encode()).hexdigest()[:12]
+    tag = hashlib.sha1("|".join([*inputs, *map(str, _state_of(spark, inputs))]).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/{job}/{code_fingerprint()}-{tag}"
 
 
@@ -103,22 +115,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str | None:
-    """Filesystem path for a file: URI or plain path, None for remote URIs."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a file or folder exists, on any Hadoop filesystem."""
-    local = local_path(path)
-    if local is not None:
-        return os.path.exists(local)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    """True when a file or folder exists; a path without a scheme is on the default filesystem."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
 

@@ -17,6 +17,7 @@ from basketflow.functions.payload import CLICK_PAYLOAD, PRODUCT_PAYLOAD, PROMO_P
 from basketflow.functions.times import cutoffs_array
 from basketflow.operators.changelog import last_change
 from basketflow.operators.clicks import land_clicks, weighted
+from basketflow.operators.signals import user_state
 from basketflow.operators.validate import REJECT_COLUMNS, valid_rows
 from basketflow.plans.inputs import PRODUCT_CHANGE_COLUMNS, PROMO_CHANGE_COLUMNS
 from basketflow.session import configure, has_files, path_exists
@@ -27,6 +28,8 @@ from basketflow.streaming.runner import run_stream, topic_stream
 
 QUARANTINE_DDL = ("topic STRING, topic_partition INT, record_offset BIGINT, record_time TIMESTAMP, "
                   "reason STRING, record_value BINARY")
+# Files that a batch takes at most where their order doesn't matter.
+FILES_PER_BATCH = 1000
 CLICK_TABLE_COLUMNS = ["event_id", "event_time", "user_id", "product_id", "action", "value",
                        "device", "record_time", "batch_id", "event_date"]
 
@@ -51,21 +54,20 @@ def snapshot_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame
 # ---------------------------------------------------------------- landing
 
 def click_ingest(spark: SparkSession, source: str, root: str, glob: str | None = None,
-                 max_files: int | None = 1, lookback_batches: int | None = None) -> DataFrame:
+                 max_files: int | None = FILES_PER_BATCH) -> DataFrame:
     """Land clicks from a record folder; returns the landed clicks table.
 
-    Valid clicks are deduplicated by ``event_id`` against the batch and all
-    earlier batches (or the last ``lookback_batches`` landing hours) and
-    appended partitioned by ``event_date``; rejects go to ``root/quarantine``.
+    The first copy of each ``event_id`` counts, whichever batch brought it;
+    rejects go to ``root/quarantine``.
     """
     configure(spark)
-    landing = ClickLanding(spark, f"{root}/clicks", f"{root}/quarantine", lookback_batches)
+    landing = ClickLanding(spark, f"{root}/clicks", f"{root}/quarantine")
     run_stream(topic_stream(spark, source, glob, max_files), f"{root}/checkpoint", sink=landing)
-    return spark.read.parquet(f"{root}/clicks").select(*CLICK_TABLE_COLUMNS)
+    return landing.clicks().select(*CLICK_TABLE_COLUMNS)
 
 
 def changelog_ingest(spark: SparkSession, source: str, root: str, topic: str,
-                     glob: str | None = None, max_files: int | None = 1) -> DataFrame:
+                     glob: str | None = None, max_files: int | None = FILES_PER_BATCH) -> DataFrame:
     """Land product or rule changes, one row per (key, version); returns the changelog."""
     configure(spark)
     spec, key, cols = {
@@ -74,7 +76,7 @@ def changelog_ingest(spark: SparkSession, source: str, root: str, topic: str,
     }[topic]
     landing = Landing(spark, spec, f"{root}/changes", f"{root}/quarantine", [key, "version"], cols)
     run_stream(topic_stream(spark, source, glob, max_files), f"{root}/checkpoint", sink=landing)
-    return spark.read.parquet(f"{root}/changes").select(*cols)
+    return landing.read().select(*cols)
 
 
 def reject_quarantine(spark: SparkSession, sources: dict, root: str,
@@ -109,65 +111,51 @@ def reject_quarantine(spark: SparkSession, sources: dict, root: str,
 # ---------------------------------------------------------------- live state
 
 class UserStateWriter:
-    """``foreachBatch`` upsert of changed users into a per-batch state snapshot."""
+    """``foreachBatch`` that lands clicks and appends the new state of the users they touch."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    def __init__(self, spark: SparkSession, root: str):
+        self.path = f"{root}/state"
+        self.landing = ClickLanding(spark, f"{root}/clicks", f"{root}/quarantine")
 
-    def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        prior = snapshot_before(self.spark, self.path, batch_id)
-        rows = changed.select("user_id", "events", "purchases", "last_time", "last_product_id")
-        if prior is not None:
-            rows = prior.join(rows.select("user_id"), "user_id", "left_anti").unionByName(rows)
-        write_batch(rows, self.path, batch_id)
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        touched = self.landing.land(batch, batch_id).select("user_id").distinct()
+        clicks = self.landing.clicks(up_to=batch_id).join(touched, "user_id", "left_semi")
+        write_batch(user_state(clicks), self.path, batch_id)
 
 
 def user_state_stream(spark: SparkSession, source: str, root: str, glob: str | None = None,
-                      max_files: int | None = 1, bound: str = "24 hours") -> DataFrame:
+                      max_files: int | None = FILES_PER_BATCH) -> DataFrame:
     """Keep per-shopper state from the click stream; returns the final state table.
 
-    Redeliveries (within ``bound`` of arrival) are dropped on ``event_id``;
-    the running aggregate lives in the checkpointed state store and each
-    micro-batch upserts only the users it changed.
+    A micro-batch writes the state of the users it touched; a user's newest
+    state counts. It is worked out from the landed clicks, so records may come
+    in any order and however late.
     """
     configure(spark)
-    records = topic_stream(spark, source, glob, max_files)
-    clicks = (valid_rows(decode(records, CLICK_PAYLOAD))
-              .withWatermark("record_time", bound).dropDuplicatesWithinWatermark(["event_id"]))
-    clicks = land_clicks(clicks.select("event_id", "event_time", "user_id", "product_id", "action",
-                                       "value", "device", "record_time", "batch_id",
-                                       "topic_partition", "record_offset"))
-    last_key = F.when(F.col("product_id").isNotNull(), F.struct("event_time", "event_id"))
-    state = (clicks.groupBy("user_id")
-             .agg(F.count(F.lit(1)).alias("events"),
-                  F.count_if(F.col("action") == F.lit("purchase")).alias("purchases"),
-                  F.max("event_time").alias("last_time"),
-                  F.max_by("product_id", last_key).alias("last_product_id")))
-    run_stream(state, f"{root}/checkpoint", sink=UserStateWriter(spark, f"{root}/state"),
-               output_mode="update")
-    return latest_snapshot(spark, f"{root}/state")
+    run_stream(topic_stream(spark, source, glob, max_files), f"{root}/checkpoint", sink=UserStateWriter(spark, root))
+    columns = ["events", "purchases", "last_time", "last_product_id"]
+    empty = "user_id BIGINT, events BIGINT, purchases BIGINT, last_time TIMESTAMP, last_product_id BIGINT"
+    if not has_files(spark, f"{root}/state/*/*.parquet"):
+        return spark.createDataFrame([], empty)
+    newest = F.max_by(F.struct(*columns), BATCH).alias("_newest")
+    return spark.read.parquet(f"{root}/state").groupBy("user_id").agg(newest).select("user_id", "_newest.*")
 
 
 def dedupe_stream(spark: SparkSession, source: str, root: str, glob: str | None = None,
-                  max_files: int | None = 1, bound_seconds: int = 24 * 3600) -> DataFrame:
-    """Drop redelivered clicks live; the first copy by arrival is kept.
-
-    Inside a micro-batch the first copy is chosen exactly; across batches a
-    key is checked against the output of the last ``bound`` of landing
-    hours only, which keeps the lookup proportional to the bound.
-    """
-    lookback = bound_seconds // 3600 + 1
-    landing = ClickLanding(spark, f"{root}/clicks", f"{root}/quarantine", lookback)
+                  max_files: int | None = FILES_PER_BATCH) -> DataFrame:
+    """Drop redelivered clicks live; the first copy by arrival is kept as it was sent."""
     configure(spark)
+    landing = ClickLanding(spark, f"{root}/clicks", f"{root}/quarantine")
     run_stream(topic_stream(spark, source, glob, max_files), f"{root}/checkpoint", sink=landing)
-    return spark.read.parquet(f"{root}/clicks")
+    return landing.read()
 
 
 class LateAudit:
     """``foreachBatch`` landing of clicks that also flags late rows.
 
-    The running mark (largest event time of all earlier landing batches) is
-    kept per micro-batch in ``root/marks``, so a restart resumes it.
+    The largest event time of each landing batch is kept in ``root/marks``;
+    a click is held against the batches before its own, also after a restart
+    and when a landing batch is spread over several micro-batches.
     """
 
     def __init__(self, spark: SparkSession, root: str, delay_seconds: int):
@@ -175,24 +163,19 @@ class LateAudit:
         self.landing = ClickLanding(spark, f"{root}/clicks", f"{root}/quarantine")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.landing.land(batch, batch_id)
-        prior = snapshot_before(self.spark, f"{self.root}/marks", batch_id)
-        carried = prior.select(F.max("max_time")).scalar() if prior is not None else F.lit(None)
-        per_batch = fresh.groupBy("batch_id").agg(F.max("event_time").alias("_max"))
+        landed = self.landing.landed().filter(F.col(BATCH) < F.lit(int(batch_id))).select("event_id")
+        fresh = self.landing.land(batch, batch_id).join(landed, "event_id", "left_anti")
+        own = fresh.groupBy("batch_id").agg(F.max("event_time").alias("max_time"))
+        write_batch(own, f"{self.root}/marks", batch_id)
+        times = (self.spark.read.schema("batch_id BIGINT, max_time TIMESTAMP, ingest_batch BIGINT").parquet(f"{self.root}/marks")
+                 .filter(F.col(BATCH) <= F.lit(int(batch_id))).groupBy("batch_id").agg(F.max("max_time").alias("_max")))
         earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-        marks = (per_batch.withColumn("_carried", carried.cast("timestamp"))
-                 .withColumn("_seen", F.greatest(F.max("_max").over(earlier), F.col("_carried")))
-                 .select("batch_id", (F.col("_seen") - F.make_dt_interval(secs=F.lit(self.delay)))
-                         .alias("mark")))
+        marks = times.select("batch_id", (F.max("_max").over(earlier) - F.make_dt_interval(secs=F.lit(self.delay))).alias("mark"))
         late = (fresh.join(marks, "batch_id").filter(F.col("event_time") < F.col("mark"))
                 .select("event_id", "batch_id", "event_time", "mark",
                         ((F.unix_micros("mark") - F.unix_micros("event_time")).cast("double")
                          / F.lit(1e6) + F.lit(float(self.delay))).alias("lateness_seconds")))
         write_batch(late, f"{self.root}/late", batch_id)
-        newest = fresh.select(F.max("event_time").alias("max_time"))
-        if prior is not None:
-            newest = newest.unionByName(prior.select("max_time"))
-        write_batch(newest.select(F.max("max_time").alias("max_time")), f"{self.root}/marks", batch_id)
 
 
 def late_event_stream(spark: SparkSession, source: str, root: str, glob: str | None = None,
@@ -288,7 +271,7 @@ class CatalogMerge:
 
 
 def catalog_stream(spark: SparkSession, source: str, root: str, glob: str | None = None,
-                   max_files: int | None = 1) -> DataFrame:
+                   max_files: int | None = FILES_PER_BATCH) -> DataFrame:
     """Land product changes live and keep the merged current catalog; returns live products."""
     configure(spark)
     run_stream(topic_stream(spark, source, glob, max_files), f"{root}/checkpoint",
@@ -320,14 +303,14 @@ class RecommendationRefresh:
         from basketflow.plans.recs import Signals
         from basketflow.sources.records import write_records
         fresh = self.landing.land(batch, batch_id)
-        landed = self.spark.read.parquet(f"{self.root}/clicks").drop(BATCH)
+        landed = self.landing.clicks(up_to=batch_id)
         newest = landed.select(F.max("event_time")).first()[0]
         if newest is None:
             return
         cutoff = cutoffs_array([newest + timedelta(microseconds=1)])
         touched = fresh.select("user_id").distinct()
         sig = Signals.from_frames(landed, self.products, self.promos, cutoff)
-        sig.weighted = sig.weighted.join(touched, "user_id", "left_semi")
+        sig.users = touched
         recs = sig.recommendations(self.k, self.pool)
         item = F.struct("slot", "product_id", "score", "rule_id")
         lists = recs.groupBy("user_id", "as_of").agg(F.sort_array(F.collect_list(item)).alias("items"))

@@ -13,11 +13,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.functions.payload import CLICK_PAYLOAD, PayloadSpec
+from basketflow.functions.payload import CLICK_PAYLOAD, PayloadSpec, decode
 from basketflow.operators.clicks import dedupe_events, land_clicks
-from basketflow.operators.dedupe import first_copy
+from basketflow.operators.dedupe import ARRIVAL_ORDER, first_copy
 from basketflow.operators.validate import reject_rows, valid_rows
 from basketflow.session import path_exists
+from basketflow.sources.topics import ENVELOPE_DDL
 
 BATCH = "ingest_batch"
 
@@ -39,66 +40,64 @@ def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame
 class Landing:
     """``foreachBatch`` writer landing one topic.
 
-    ``keys`` identify a logical record (``event_id``; ``product_id, version``);
-    the first copy by arrival wins inside a batch, and keys already landed by
-    earlier batches are skipped. ``lookback_batches`` bounds how far back
-    (in landing hours of ``batch_id``) earlier keys are checked; None checks
-    all.
+    ``keys`` identify a logical record (``event_id``; ``product_id, version``).
+    Each batch appends its own first copies; ``read`` picks the first copy by
+    arrival among all batches. So the table doesn't depend on how the input is
+    cut into batches or in which order they come, and no batch has to look
+    through what earlier ones landed.
     """
 
     def __init__(self, spark: SparkSession, spec: PayloadSpec, table: str, quarantine: str,
                  keys: list[str], columns: list[str], partition_by: list[str] | None = None,
-                 lookback_batches: int | None = None, topic_label: str | None = None):
+                 topic_label: str | None = None):
         self.spark, self.spec, self.table, self.quarantine = spark, spec, table, quarantine
         self.keys, self.columns, self.partition_by = keys, columns, partition_by or []
-        self.lookback = lookback_batches
         self.topic_label = topic_label
 
     def shape(self, valid: DataFrame) -> DataFrame:
-        """Deduplicate a batch's valid rows and select the landed columns."""
-        cols = list(dict.fromkeys(self.columns + self.keys
-                                  + ["record_time", "topic_partition", "record_offset"]))
-        return first_copy(valid.select(*cols), self.keys).select(*self.columns)
+        """First copies of a batch's valid rows, with their position in the topic."""
+        cols = list(dict.fromkeys(self.columns + self.keys + list(ARRIVAL_ORDER)))
+        return first_copy(valid.select(*cols), self.keys)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.land(batch, batch_id)
 
     def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Land one micro-batch and return the rows it added to the table."""
-        from basketflow.functions.payload import decode
+        """Land one micro-batch and return the rows it added."""
         decoded = decode(batch, self.spec).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rejects = reject_rows(decoded, self.topic_label)
-            write_batch(rejects, self.quarantine, batch_id)
-            fresh = self.shape(valid_rows(decoded))
-            landed = earlier_batches(self.spark, self.table, batch_id)
-            if landed is not None:
-                if self.lookback is not None and "batch_id" in self.columns:
-                    floor = decoded.select(F.min("batch_id")).first()[0]
-                    if floor is not None:
-                        landed = landed.filter(F.col("batch_id") >= F.lit(floor - self.lookback))
-                fresh = fresh.join(landed.select(*self.keys), self.keys, "left_anti")
-            write_batch(fresh, self.table, batch_id, self.partition_by)
+            write_batch(reject_rows(decoded, self.topic_label), self.quarantine, batch_id)
+            write_batch(self.shape(valid_rows(decoded)), self.table, batch_id, self.partition_by)
         finally:
             decoded.unpersist()
-        return (self.spark.read.parquet(self.table)
-                .filter(F.col(BATCH) == F.lit(int(batch_id))).drop(BATCH))
+        return self.landed().filter(F.col(BATCH) == F.lit(int(batch_id))).drop(BATCH)
 
+    def landed(self) -> DataFrame:
+        """All landed copies with their batch; empty while no batch had a valid row."""
+        nothing = decode(self.spark.createDataFrame([], ENVELOPE_DDL), self.spec)
+        schema = self.shape(valid_rows(nothing)).schema.add(BATCH, "long")
+        if not path_exists(self.spark, self.table):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.table)
+
+    def read(self, up_to: int | None = None) -> DataFrame:
+        """The landed table: the first copy of each record, of batches up to ``up_to`` if given."""
+        rows = self.landed()
+        if up_to is not None:
+            rows = rows.filter(F.col(BATCH) <= F.lit(int(up_to)))
+        return first_copy(rows.drop(BATCH), self.keys)
 
-class ClickLanding(Landing):
-    """Clicks: deduplicated by ``event_id``, normalised, partitioned by ``event_date``."""
 
-    COLUMNS = ["event_id", "event_time", "user_id", "product_id", "action", "value", "device",
-               "record_time", "batch_id", "event_date", "topic_partition", "record_offset"]
+class ClickLanding(Landing):
+    """Clicks by ``event_id``, partitioned by ``event_date``; actions stay as sent."""
 
-    def __init__(self, spark: SparkSession, table: str, quarantine: str,
-                 lookback_batches: int | None = None, topic_label: str | None = None):
-        super().__init__(spark, CLICK_PAYLOAD, table, quarantine, ["event_id"], self.COLUMNS,
-                         ["event_date"], lookback_batches, topic_label)
+    def __init__(self, spark: SparkSession, table: str, quarantine: str, topic_label: str | None = None):
+        super().__init__(spark, CLICK_PAYLOAD, table, quarantine, ["event_id"], [],
+                         ["event_date"], topic_label)
 
     def shape(self, valid: DataFrame) -> DataFrame:
-        return land_clicks(dedupe_events(valid)).select(*self.COLUMNS)
-
+        return dedupe_events(valid).withColumn("event_date", F.to_date("event_time"))
 
-def read_landed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+    def clicks(self, up_to: int | None = None) -> DataFrame:
+        """The landed clicks with normalised actions."""
+        return land_clicks(self.read(up_to))

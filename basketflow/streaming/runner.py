@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from basketflow.sources.topics import ENVELOPE_DDL
 
 
-def topic_stream(spark: SparkSession, folder: str, glob: str | None = None,
+def topic_stream(spark: SparkSession, folder: str, name: str | None = None,
                  max_files: int | None = 1) -> DataFrame:
-    """Stream record files (envelope schema) from a folder, optionally one file per batch."""
+    """Stream record files (envelope schema), ``max_files`` per batch.
+
+    ``name`` picks one table of the folder, which may be a file or a folder of
+    part files.
+    """
     reader = spark.readStream.schema(ENVELOPE_DDL).format("parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(folder)
+    return reader.load(f"{folder}/{name}" if name else folder)
 
 
 def run_stream(frame: DataFrame, checkpoint: str, sink: Callable | None = None,

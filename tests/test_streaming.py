@@ -1,12 +1,13 @@
 """Streams: restarts, replayed batches and batching never change the result."""
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 import compare
 from basketflow.plans import catalog, clickstream, inputs, recs
-from basketflow.sources.topics import ENVELOPE_COLUMNS, read_topic
+from basketflow.sources.topics import ENVELOPE_COLUMNS, ENVELOPE_DDL, read_topic
 from basketflow.streaming import jobs
 from basketflow.streaming.landing import ClickLanding
 
@@ -32,9 +33,9 @@ def test_click_ingest_resumes_exactly(spark, small_dir, scratch):
         staged.filter(F.col("_p") == i).select(*ENVELOPE_COLUMNS).coalesce(1).write.parquet(
             f"{source}/step={i}")
         landed = jobs.click_ingest(spark, source, f"{scratch}/landed")
-    ClickLanding(spark, f"{scratch}/landed/clicks", f"{scratch}/landed/quarantine")(
-        staged.filter(F.col("_p") == 2).select(*ENVELOPE_COLUMNS), 2)
-    landed = spark.read.parquet(f"{scratch}/landed/clicks").select(*jobs.CLICK_TABLE_COLUMNS)
+    landing = ClickLanding(spark, f"{scratch}/landed/clicks", f"{scratch}/landed/quarantine")
+    landing(staged.filter(F.col("_p") == 2).select(*ENVELOPE_COLUMNS), 2)
+    landed = landing.clicks().select(*jobs.CLICK_TABLE_COLUMNS)
     batch = inputs.clicks(spark, small_dir).select(*jobs.CLICK_TABLE_COLUMNS)
     assert compare.first_difference(compare.spark_rows(landed), compare.spark_rows(batch)) == ""
     quarantine = spark.read.parquet(f"{scratch}/landed/quarantine")
@@ -50,6 +51,39 @@ def test_user_state_stream_equals_batch(spark, small_dir, scratch):
     assert compare.first_difference(compare.spark_rows(live), compare.spark_rows(batch)) == ""
 
 
+def test_landing_ignores_order_and_layout(spark, small_dir, scratch):
+    """A topic table of several files, newest first and one per batch, lands like the whole table."""
+    records = read_topic(spark, small_dir, "clickstream")
+    split_by(records, "batch_id", 3, f"{scratch}/in/click_records.parquet", descending=True)
+    clicks = inputs.clicks(spark, small_dir).select(*jobs.CLICK_TABLE_COLUMNS)
+    landed = jobs.click_ingest(spark, f"{scratch}/in", f"{scratch}/landed", "click_records.parquet", max_files=1)
+    assert compare.first_difference(compare.spark_rows(landed), compare.spark_rows(clicks)) == ""
+    state = jobs.user_state_stream(spark, f"{scratch}/in", f"{scratch}/state", "click_records.parquet", max_files=1)
+    assert compare.first_difference(compare.spark_rows(state), compare.spark_rows(clickstream.user_state(spark, small_dir))) == ""
+    deduped = jobs.dedupe_stream(spark, f"{scratch}/in", f"{scratch}/deduped", "click_records.parquet", max_files=1)
+    batch = clickstream.dedupe_clicks(spark, small_dir)
+    assert compare.first_difference(compare.spark_rows(deduped.select(*batch.columns)), compare.spark_rows(batch)) == ""
+
+
+def test_landing_survives_a_batch_without_valid_rows(spark, scratch):
+    row = (0, 0, datetime(2026, 3, 1), 0, None, b"")
+    landing = ClickLanding(spark, f"{scratch}/clicks", f"{scratch}/quarantine")
+    landing(spark.createDataFrame([row], ENVELOPE_DDL), 0)
+    assert landing.clicks().count() == 0
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
+
+
+def test_last_refreshed_lists_equal_recommend(spark, small_dir, scratch):
+    split_by(read_topic(spark, small_dir, "clickstream"), "batch_id", 3, f"{scratch}/source")
+    products, promos = inputs.product_changes(spark, small_dir), inputs.promo_changes(spark, small_dir)
+    lists = jobs.recommendation_stream(spark, f"{scratch}/source", f"{scratch}/live", products, promos)
+    newest = lists.select(F.max("as_of")).first()[0]
+    live = lists.filter(F.col("as_of") == F.lit(newest)).select("user_id", F.explode("items").alias("i")).select("user_id", "i.slot", "i.product_id", "i.score")
+    whole = recs.Signals(spark, small_dir, [newest]).recommendations(3, 10).join(live.select("user_id").distinct(), "user_id", "left_semi")
+    assert live.count() > 0
+    assert compare.first_difference(compare.spark_rows(live), compare.spark_rows(whole.select(*live.columns))) == ""
+
+
 def test_catalog_merge_any_batching(spark, small_dir, scratch):
     records = read_topic(spark, small_dir, "product-change")
     # Newest batches first: late, older changes must never overwrite newer ones.
