@@ -324,8 +324,13 @@ class NearCopies:
         common = F.size(F.array_intersect("one", "other"))
         return both.filter(common * 100 >= similarity * (F.size("one") + F.size("other") - common)).select("a", "b")
 
-    def apart(self, members: DataFrame, joined: DataFrame) -> DataFrame:
-        """Pairs within large groups that ``joined`` (node, component) doesn't connect and whose sketches are close."""
+    def apart(self, members: DataFrame, joined: DataFrame, closest: bool) -> DataFrame:
+        """Pairs within large groups that ``joined`` (node, component) doesn't connect and whose sketches are close.
+
+        With ``closest``, a set is paired with the closest one of each other
+        component only: most links are found so, and few pairs are left for a
+        second call that returns them all.
+        """
         blocks = F.ceil(F.col("size") / BLOCK_SETS)
         rows = (members.select(F.col("a").alias("key"), "entry", blocks.alias("blocks"))
                 .join(self.sets.select("key", F.col("size").alias("n"), "sketch"), "key")
@@ -349,6 +354,10 @@ class NearCopies:
                 for one in np.flatnonzero(component[start:end] != names[counts.argmax()]):
                     apart = np.bitwise_count(bits ^ bits[one]).sum(axis=1, dtype=np.int64)
                     near = (apart <= most_apart(sizes[start:end], sizes[start + one], similarity)) & (component[start:end] != component[start + one])
+                    near = np.flatnonzero(near)
+                    if closest:
+                        near = near[np.lexsort((apart[near], component[start:end][near]))]
+                        near = near[groups_of(component[start:end][near])]
                     others = keys[start:end][near]
                     if len(others):
                         found.append(np.stack((np.minimum(others, keys[start + one]), np.maximum(others, keys[start + one])), axis=1))
@@ -370,7 +379,8 @@ def near_copies(documents: DataFrame, row_id: str = "doc_id", text: str = "text"
     candidates = found.candidates().checkpoint()
     links = found.verified(candidates.filter("entry is null").select("a", "b")).checkpoint()
     members = candidates.filter("entry is not null")
-    links = links.unionAll(found.verified(found.apart(members, components(links)))).checkpoint()
+    for closest in (True, False):
+        links = links.unionAll(found.verified(found.apart(members, components(links), closest))).checkpoint()
     groups = found.sets.join(components(links).withColumnRenamed("node", "key"), "key", "left").select(
         "key", "first_id", F.coalesce("component", "key").alias("component"))
     smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))

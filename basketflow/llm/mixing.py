@@ -15,7 +15,7 @@ MOST_EPOCHS = 3
 def text_quality(text) -> F.Column:
     """Sampling weight from 1 to 2: one plus the share of characters that aren't marks or digits."""
     marks = "0123456789!\"#$%&()*+/:;<=>?@[\\]^_{|}~"
-    return F.coalesce(1 + F.length(F.translate(text, marks, "")) / F.length(text), F.lit(1.0))
+    return F.coalesce(1 + F.length(F.translate(text, marks, "")) / F.greatest(F.length(text), F.lit(1)), F.lit(1.0))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
