@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketflow.llm.tables import tasks_for
+
 
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for each node of ``links`` (a, b); the component is its smallest node.
@@ -24,10 +26,12 @@ def components(links: DataFrame) -> DataFrame:
     state = lambda frame: frame.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct().checkpoint()
     before, now = None, state(links)
+    tasks = tasks_for(now[0])  # the links never become more
     while now != before:
+        links = links.coalesce(tasks)
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = tied(both, keep_node=False).distinct()
-        links = tied(large, keep_node=True).distinct().checkpoint()
+        large = tied(both, keep_node=False).coalesce(tasks).distinct().coalesce(tasks)
+        links = tied(large, keep_node=True).coalesce(tasks).distinct().coalesce(tasks).checkpoint()
         before, now = now, state(links)
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.llm.components import components
+from basketflow.llm.tables import gathered
 from basketflow.llm.words import (Words, array_of, groups_of, mixed, pack48, part_cuts, parts_for, runs_of, short_key, slices, unpack48,
                                   words_of)
 
@@ -195,9 +196,9 @@ class NearCopies:
         self.texts = documents.select(F.col(row_id).alias("id"), F.xxhash64(F.lit(1), row_id, text).alias("row"), F.col(text).alias("text"))
         self.part_bits = parts_for(documents.agg(F.sum(F.octet_length(text))).first()[0] or 0)
         kind = self.texts.schema["id"].dataType.simpleString()
-        self.rows = self.texts.mapInArrow(self._describe, f"id {kind}, row long, n_shingles long, key long, sketch binary").checkpoint()
+        self.rows = gathered(self.texts.mapInArrow(self._describe, f"id {kind}, row long, n_shingles long, key long, sketch binary").checkpoint())
         # One row per different set: equal sets need no comparing.
-        self.sets = (self.rows.filter("n_shingles > 0").groupBy("key").agg(
+        self.sets = gathered(self.rows.filter("n_shingles > 0").groupBy("key").agg(
             F.min("row").alias("row"), F.min("id").alias("first_id"), F.first("n_shingles").alias("size"),
             F.first("sketch").alias("sketch")).checkpoint())
 
@@ -297,7 +298,7 @@ class NearCopies:
                 kept = apart <= most_apart(batch["size_a"].to_numpy(), batch["size_b"].to_numpy(), similarity)
                 yield batch.select(["a", "b"]).filter(pa.array(kept))
 
-        close = described.mapInArrow(near, "a long, b long").checkpoint()
+        close = gathered(described.mapInArrow(near, "a long, b long").checkpoint())
         needed = close.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(self.sets.select("key", "row"), "key")
         # A bit map of fixed size says which texts to read again; other texts that it lets through do no harm.
         mark = F.pmod(F.col("row"), F.lit(MARKS))
@@ -376,12 +377,13 @@ def near_copies(documents: DataFrame, row_id: str = "doc_id", text: str = "text"
     rows are in one group; null ids are never a group's smallest.
     """
     found = NearCopies(documents, row_id, text, similarity)
-    candidates = found.candidates().checkpoint()
-    links = found.verified(candidates.filter("entry is null").select("a", "b")).checkpoint()
+    candidates = gathered(found.candidates().checkpoint())
+    joined = components(found.verified(candidates.filter("entry is null").select("a", "b")))
     members = candidates.filter("entry is not null")
     for closest in (True, False):
-        links = links.unionAll(found.verified(found.apart(members, components(links), closest))).checkpoint()
-    groups = found.sets.join(components(links).withColumnRenamed("node", "key"), "key", "left").select(
+        # A set's link to its component stands for all links found before.
+        joined = components(joined.toDF("a", "b").unionAll(found.verified(found.apart(members, joined, closest))))
+    groups = found.sets.join(joined.withColumnRenamed("node", "key"), "key", "left").select(
         "key", "first_id", F.coalesce("component", "key").alias("component"))
     smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return found.rows.join(groups.join(smallest, "component").select("key", "component_id"), "key", "left").select(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basketflow.session import checkpoint_root
 
 TEXT_SPACE = r"[^\x20\x09-\x0D]+"  # a word: a run of anything but ASCII white space
+ROWS_PER_TASK = 20_000
 
 
 def prepare(spark: SparkSession) -> None:
@@ -26,6 +27,20 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def tasks_for(rows: int) -> int:
+    """Tasks for a table of small rows."""
+    return max(1, -(-rows // ROWS_PER_TASK))
+
+
+def gathered(frame: DataFrame) -> DataFrame:
+    """A checkpointed table of small rows, read by no more tasks than it needs.
+
+    Every task leaves files of its own in each shuffle after it, which for a
+    small table in many partitions take far more disk than the rows.
+    """
+    return frame.coalesce(tasks_for(frame.count()))
+
+
 def word_count(text) -> F.Column:
     """Number of words in a text column; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(TEXT_SPACE)), F.lit(0)).cast("long")
