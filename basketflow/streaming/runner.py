@@ -19,7 +19,8 @@ def topic_stream(spark: SparkSession, folder: str, name: str | None = None,
     reader = spark.readStream.schema(ENVELOPE_DDL).format("parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(f"{folder}/{name}" if name else folder)
+    # As a pattern, since a plain path has to be a folder.
+    return reader.load(f"{folder}/{{{name}}}" if name else folder)
 
 
 def run_stream(frame: DataFrame, checkpoint: str, sink: Callable | None = None,

@@ -51,6 +51,11 @@ def test_user_state_stream_equals_batch(spark, small_dir, scratch):
     assert compare.first_difference(compare.spark_rows(live), compare.spark_rows(batch)) == ""
 
 
+def test_landing_reads_a_table_of_one_file(spark, small_dir, scratch):
+    landed = jobs.click_ingest(spark, small_dir, f"{scratch}/landed", "click_records.parquet")
+    assert landed.count() == inputs.clicks(spark, small_dir).count() > 0
+
+
 def test_landing_ignores_order_and_layout(spark, small_dir, scratch):
     """A topic table of several files, newest first and one per batch, lands like the whole table."""
     records = read_topic(spark, small_dir, "clickstream")
