@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ END_ID = 2
 SHARD_IDS = 2_000_000
 FILE_SCHEMA = ("block long, ids long, terminals int, doc_ids array<long>, lengths array<int>, rules binary, "
                "rule_lengths binary, symbols binary")
-# Known words and their ids that a task keeps at most.
+# Beyond this many known words, a Python worker starts anew before the next slice of text.
 CACHED_WORDS = 900_000
 _TRAILING = b".,;:!?*#$%&)\"-"
 
@@ -38,21 +39,36 @@ class WordIds(dict):
     are tokens of their own and are looked up apart.
     """
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
+    def __init__(self, tokenizer_json: str) -> None:
         super().__init__()
-        self.tokenizer = tokenizer
-
-    def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(_TRAILING)
-        if stem and len(stem) < len(word) and stem[-1:].isalnum():
-            ids = self[stem] + self[word[len(stem):]]
-        else:
-            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.uint16).tobytes()
-        self[word] = ids
-        return ids
-
-    def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").encode().split()))
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode new words, all in one call."""
+        cuts = {word: len(word.rstrip(_TRAILING)) for word in words}
+        cuts = {word: cut for word, cut in cuts.items() if 0 < cut < len(word) and word[cut - 1:cut].isalnum()}
+        parts = {part for word, cut in cuts.items() for part in (word[:cut], word[cut:])}
+        new = list((words - cuts.keys() | parts).difference(self))
+        if new:
+            found = self.tokenizer.encode([word.decode() for word in new], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found.ids, np.uint16).tobytes()
+            ends = 2 * np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(new)))
+            self.update(zip(new, map(ids.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist()))))
+        self.update((word, self[word[:cut]] + self[word[cut:]]) for word, cut in cuts.items())
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text; null has none."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        split = [(text or "").encode().split() for text in texts]
+        self._learn(set().union(*split).difference(self))
+        return [b"".join(map(self.__getitem__, words)) for words in split]
+
+
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_json: str) -> WordIds:
+    """The words known so far to this Python worker, which later tasks go on with."""
+    return WordIds(tokenizer_json)
 
 
 def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, row_id: str = "doc_id", text: str = "text",
@@ -79,19 +95,17 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, row_id: s
             ("lengths", pa.list_(pa.int32())), ("rules", pa.binary()), ("rule_lengths", pa.binary()), ("symbols", pa.binary())]))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(Tokenizer.from_str(tokenizer_json))
+        words = word_ids(tokenizer_json)
         number, held, ids, doc_ids = 0, 0, [], []
         for batch in batches:
             for part in slices(batch, "text"):
-                for doc_id, text_ in zip(part["id"].to_pylist(), part["text"].to_pylist()):
-                    ids.append(words.encode(text_) + end)
+                for doc_id, own in zip(part["id"].to_pylist(), words.encode(part["text"].to_pylist())):
+                    ids.append(own + end)
                     doc_ids.append(doc_id)
                     held += len(ids[-1]) // 2
                     if held >= shard_ids:
                         yield shard(number, ids, doc_ids)
                         number, held, ids, doc_ids = number + 1, 0, [], []
-                if len(words) > CACHED_WORDS:
-                    words.clear()
         if ids:
             yield shard(number, ids, doc_ids)
 
