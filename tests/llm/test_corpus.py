@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 import plain
 from basketflow.llm import jobs
 
@@ -109,3 +110,17 @@ def test_quality_on_held_out_documents(spark, small_dir):
                                   "repeated_passages", "nearest_vectors", "near_copy_groups", "quality_scores", "token_id_files"])
 def test_empty_tables(spark, tables, name):
     assert getattr(jobs, name)(spark, f"{tables[0]}/empty").count() == 0
+
+
+def test_pipeline_keeps_texts_and_fills_slots(spark, tables):
+    out = corpus_pipeline.run(spark, tables[0]).collect()
+    known = {d["doc_id"]: d["text"] for d in tables[1]["documents"]}
+    slots = {}
+    for row in out:
+        assert row.text == known[row.doc_id]
+        slots.setdefault(row.shard, []).append(row.slot)
+    assert all(sorted(own) == list(range(len(own))) for own in slots.values())
+
+
+def test_pipeline_on_empty_tables(spark, tables):
+    assert corpus_pipeline.run(spark, f"{tables[0]}/empty").count() == 0
