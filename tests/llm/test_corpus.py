@@ -114,6 +114,7 @@ def test_empty_tables(spark, tables, name):
 
 def test_pipeline_keeps_texts_and_fills_slots(spark, tables):
     out = corpus_pipeline.run(spark, tables[0]).collect()
+    assert out
     known = {d["doc_id"]: d["text"] for d in tables[1]["documents"]}
     slots = {}
     for row in out:
