@@ -6,12 +6,13 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 import plain
-from basketflow.llm import jobs
+from basketflow.llm import jobs, ngram_lm
 
 # Made up for the tests: contact data, a test card number and an account number with a right checksum.
 CONTACTS = "Mail a.b@c.example, call +49 (30) 1234-5678 or 10.0.0.255; card 4111 1111 1111 1111, iban GB82 WEST 1234 5698 7654 32."
@@ -72,6 +73,13 @@ def test_word_count_scores(spark, tables):
         assert got[:5] == want[:5] and got[5] == pytest.approx(want[5], abs=1e-3)
 
 
+def test_filter_segment_keeps_all_ngrams():
+    keys = np.arange(600_000, dtype=np.uint64)
+    counts = 1 + np.arange(600_000) % 5
+    found = ngram_lm.levels_in(ngram_lm.filter_segment(keys, counts), keys)
+    assert (found >= 1 + np.floor(np.log(counts) / np.log(1.5))).all() and (ngram_lm.levels_in(np.zeros(8, np.uint8), keys) == 0).all()
+
+
 def test_shards_are_even_and_gapless(spark, tables):
     slots = {}
     for row in jobs.balanced_shards(spark, tables[0]).collect():
