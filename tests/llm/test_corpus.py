@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 import plain
-from basketflow.llm import jobs, ngram_lm
+from basketflow.llm import jobs, ngram_lm, pii
 
 # Made up for the tests: contact data, a test card number and an account number with a right checksum.
 CONTACTS = "Mail a.b@c.example, call +49 (30) 1234-5678 or 10.0.0.255; card 4111 1111 1111 1111, iban GB82 WEST 1234 5698 7654 32."
@@ -67,6 +67,14 @@ def test_account_number_needs_its_checksum(spark, tables):
     assert "iban:" in spans[6] and spans[0] == spans[1] == ""
 
 
+def test_account_number_ends_where_its_country_says(spark):
+    # Made up for the test: example account numbers with right checksums.
+    numbers = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332", "NO93 8601 1117 947", "GB82WEST12345698765432"]
+    texts = [(f"IBAN {number} {after}", number) for number in numbers for after in ("BIC GKCCBEBB", "12", "2024 A", "")]
+    found = pii.find_pii(spark.createDataFrame(texts, "text string, number string")).collect()
+    assert all([r.text[x.start:x.end] for x in r.pii if x.kind == "iban"] == [r.number] for r in found)
+
+
 def test_word_count_scores(spark, tables):
     found = sorted(map(tuple, jobs.language_model_scores(spark, tables[0]).drop("score").collect()))
     for got, want in zip(found, sorted(plain.word_count_scores(tables[1]["documents"])), strict=True):
