@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketflow.sources.topics import ENVELOPE_DDL
+from basketflow.session import is_folder
+from basketflow.sources.topics import ENVELOPE_COLUMNS, ENVELOPE_DDL
 
 
 def topic_stream(spark: SparkSession, folder: str, name: str | None = None,
@@ -14,13 +15,15 @@ def topic_stream(spark: SparkSession, folder: str, name: str | None = None,
     """Stream record files (envelope schema), ``max_files`` per batch.
 
     ``name`` picks one table of the folder, which may be a file or a folder of
-    part files.
+    part files, partitioned or not.
     """
     reader = spark.readStream.schema(ENVELOPE_DDL).format("parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    # As a pattern, since a plain path has to be a folder.
-    return reader.load(f"{folder}/{{{name}}}" if name else folder)
+    path = f"{folder}/{name}" if name else folder
+    # A single file is named by a pattern, since a plain path has to be a folder.
+    # A folder is not, since partition columns are only found below a plain path.
+    return reader.load(path if name is None or is_folder(spark, path) else f"{folder}/{{{name}}}").select(*ENVELOPE_COLUMNS)
 
 
 def run_stream(frame: DataFrame, checkpoint: str, sink: Callable | None = None,
