@@ -4,53 +4,59 @@ from __future__ import annotations
 
 import numpy as np
 
-ROUNDS = 6
-LEAST_COUNT = 16
-RULES_PER_ROUND = 2500
+SYMBOLS = 1 << 16
+# A rule takes eight bytes with its length, a replaced pair saves two.
+LEAST_COUNT = 5
+# Pairs that come at least this fraction as often as the most frequent one are replaced with it.
+NEARLY = 8
 
 
-def compress(ids: np.ndarray, terminals: int, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
-    """Replace frequent pairs of neighbours by new symbols, again and again.
+def compress(ids: np.ndarray, terminals: int, symbols: int = SYMBOLS) -> tuple[np.ndarray, np.ndarray]:
+    """Replace frequent pairs of neighbours by new symbols until no pair pays for its rule.
 
     Returns the remaining symbols and the rules: row i is the pair that symbol
-    ``terminals + i`` stands for. Each round replaces many pairs at once. To
-    keep their places from overlapping, a symbol that ends one of them can't
-    begin another in that round, so a pair of equal symbols is left as it is.
+    ``terminals + i`` stands for. It also ends when all ``symbols`` (65,536 at
+    most) are taken. A round replaces many pairs at once, the most frequent and
+    those that come nearly as often. To keep their places from overlapping, a
+    symbol that ends one of them can't begin another in that round. Pairs of
+    equal symbols are replaced from left to right.
     """
-    symbols, rules = ids.astype(np.uint32), []
-    for _ in range(rounds):
-        room = min(RULES_PER_ROUND, (1 << 16) - terminals - len(rules))
-        if len(symbols) < 2 or room <= 0:
-            break
-        codes = symbols[:-1] << np.uint32(16) | symbols[1:]
+    text, rules = ids.astype(np.uint32), []
+    while len(text) > 1 and terminals + len(rules) < symbols:
+        codes = text[:-1] << np.uint32(16) | text[1:]
         ordered = np.sort(codes)
         edges = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1], [True])))
         counts = np.diff(edges)
-        often = np.flatnonzero(counts >= LEAST_COUNT)
-        often = often[np.argsort(-counts[often], kind="stable")][:2 * room]
+        often = np.flatnonzero(counts >= max(LEAST_COUNT, counts.max() // NEARLY))
+        often = often[np.argsort(-counts[often], kind="stable")]
         begins, ends, chosen = set(), set(), []
         for code in ordered[edges[often]].tolist():
             left, right = code >> 16, code & 0xFFFF
-            if left != right and left not in ends and right not in begins and len(chosen) < room:
+            if left not in ends and right not in begins and (left != right or left not in begins and left not in ends):
                 begins.add(left)
                 ends.add(right)
                 chosen.append(code)
         if not chosen:
             break
-        table = np.sort(np.array(chosen, np.uint32))
+        table = np.sort(np.array(chosen[:symbols - terminals - len(rules)], np.uint32))
         begin, end = np.zeros(1 << 16, bool), np.zeros(1 << 16, bool)
         begin[table >> np.uint32(16)] = True
         end[table & np.uint32(0xFFFF)] = True
-        at = np.flatnonzero(begin[symbols[:-1]] & end[symbols[1:]])
+        at = np.flatnonzero(begin[text[:-1]] & end[text[1:]])
         rule = np.minimum(np.searchsorted(table, codes[at]), len(table) - 1)
         real = table[rule] == codes[at]
         at, rule = at[real], rule[real]
-        symbols[at] = (terminals + len(rules) + rule).astype(np.uint32)
-        kept = np.ones(len(symbols), bool)
+        # Neighbouring places are those of an equal pair in a longer run; every other one counts.
+        place = np.arange(len(at))
+        first = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, place, 0))
+        free = (place - first) % 2 == 0
+        at, rule = at[free], rule[free]
+        text[at] = (terminals + len(rules) + rule).astype(np.uint32)
+        kept = np.ones(len(text), bool)
         kept[at + 1] = False
-        symbols = symbols[kept]
+        text = text[kept]
         rules += zip((table >> np.uint32(16)).tolist(), (table & np.uint32(0xFFFF)).tolist())
-    return symbols.astype(np.uint16), np.array(rules, np.uint16).reshape(-1, 2)
+    return text.astype(np.uint16), np.array(rules, np.uint16).reshape(-1, 2)
 
 
 def expansion_lengths(rules: np.ndarray, terminals: int) -> np.ndarray:

@@ -13,11 +13,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.llm import decontaminate, jaccard, mixing, ngram_lm, pii, quality, repeats, sharding, token_files, topk
+from basketflow.llm import decontaminate, jaccard, mixing, ngram_lm, packing, pii, quality, repeats, sharding, token_files, topk
 from basketflow.llm.tables import read
 from basketflow.session import checkpoint_root
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+PACKED_TOKENIZER_FILE = "byte_bpe_50k.json"
 QUALITY_CUT = 0.7
 
 
@@ -94,9 +95,20 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= QUALITY_CUT).cast("int").alias("predicted"))
 
 
+def _tokenizer(tokenizer_dir: str | None, name: str) -> str:
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name).read_text()
+
+
 def token_id_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the documents' token ids to compressed files and describe what is read back from them."""
-    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text()
     path = f"{checkpoint_root(spark)}/token-files/{uuid.uuid4().hex}"
-    token_files.write_tokens(read(spark, tables_dir, "documents"), path, tokenizer)
+    token_files.write_tokens(read(spark, tables_dir, "documents"), path, _tokenizer(tokenizer_dir, TOKENIZER_FILE), end_id=token_files.END_ID)
     return token_files.read_tokens(spark, path)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 1,024 tokens; a row tells where a document, or a piece of it, lies."""
+    docs = read(spark, tables_dir, "documents")
+    pieces = packing.token_pieces(docs, _tokenizer(tokenizer_dir, PACKED_TOKENIZER_FILE), token_files.END_ID)
+    placed = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(placed, rows=docs.count())

@@ -16,43 +16,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-
-from basketflow.llm.grammar import compress, expand, expansion_lengths
-from basketflow.llm.words import slices
+from basketflow.llm.encoding import SLICE_BYTES, piece_ids
+from basketflow.llm.grammar import SYMBOLS, compress, expand, expansion_lengths, read_range
+from basketflow.llm.words import array_of, slices
 
 END_ID = 2
 SHARD_IDS = 2_000_000
 FILE_SCHEMA = ("block long, ids long, terminals int, doc_ids array<long>, lengths array<int>, rules binary, "
                "rule_lengths binary, symbols binary")
-# Known words and their ids that a task keeps at most.
-CACHED_WORDS = 900_000
-_TRAILING = b".,;:!?*#$%&)\"-"
-
-
-class WordIds(dict):
-    """Ids of each word, as bytes, for a tokenizer that drops white space and splits words from marks.
-
-    Such a tokenizer gives a text the ids of its words, one after the other,
-    so each different word is encoded only once. Marks at the end of a word
-    are tokens of their own and are looked up apart.
-    """
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__()
-        self.tokenizer = tokenizer
-
-    def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(_TRAILING)
-        if stem and len(stem) < len(word) and stem[-1:].isalnum():
-            ids = self[stem] + self[word[len(stem):]]
-        else:
-            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.uint16).tobytes()
-        self[word] = ids
-        return ids
-
-    def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").encode().split()))
 
 
 def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, row_id: str = "doc_id", text: str = "text",
@@ -61,37 +32,38 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, row_id: s
 
     Documents are written in ascending order of their ids, null first;
     repeated ids are separate documents. Null and empty texts have the end id
-    alone. The tokenizer must drop white space and have fewer than 65,536 ids.
+    alone. See ``encoding`` for the tokenizers it takes; they must have fewer
+    than 65,536 ids.
     """
-    terminals = Tokenizer.from_str(tokenizer_json).get_vocab_size(with_added_tokens=True)
-    if terminals >= 1 << 16:
+    terminals = piece_ids(tokenizer_json).tokenizer.get_vocab_size(with_added_tokens=True)
+    if terminals >= SYMBOLS:
         raise ValueError("token files hold ids below 65536")
-    end = np.array([end_id], np.uint16).tobytes()
 
-    def shard(number: int, ids: list[bytes], doc_ids: list) -> pa.RecordBatch:
-        stream = np.frombuffer(b"".join(ids), np.uint16)
+    def shard(number: int, ids: list[np.ndarray], doc_ids: list) -> pa.RecordBatch:
+        stream = np.concatenate(ids)
         symbols, rules = compress(stream, terminals)
         row = {"block": (TaskContext.get().partitionId() << 32) + number, "ids": len(stream), "terminals": terminals,
-               "doc_ids": doc_ids, "lengths": [len(x) // 2 for x in ids], "rules": rules.tobytes(),
+               "doc_ids": doc_ids, "lengths": list(map(len, ids)), "rules": rules.tobytes(),
                "rule_lengths": expansion_lengths(rules, terminals).astype(np.int32).tobytes(), "symbols": symbols.tobytes()}
         return pa.RecordBatch.from_pylist([row], schema=pa.schema([
             ("block", pa.int64()), ("ids", pa.int64()), ("terminals", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
             ("lengths", pa.list_(pa.int32())), ("rules", pa.binary()), ("rule_lengths", pa.binary()), ("symbols", pa.binary())]))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(Tokenizer.from_str(tokenizer_json))
+        words = piece_ids(tokenizer_json)
         number, held, ids, doc_ids = 0, 0, [], []
         for batch in batches:
-            for part in slices(batch, "text"):
-                for doc_id, text_ in zip(part["id"].to_pylist(), part["text"].to_pylist()):
-                    ids.append(words.encode(text_) + end)
+            for part in slices(batch, "text", SLICE_BYTES):
+                found, bounds = words.encode(array_of(part["text"]))
+                found = np.insert(found, bounds[1:], end_id)
+                bounds = (bounds + np.arange(len(bounds))).tolist()
+                for doc_id, start, end in zip(part["id"].to_pylist(), bounds, bounds[1:]):
+                    ids.append(found[start:end])
                     doc_ids.append(doc_id)
-                    held += len(ids[-1]) // 2
+                    held += end - start
                     if held >= shard_ids:
                         yield shard(number, ids, doc_ids)
                         number, held, ids, doc_ids = number + 1, 0, [], []
-                if len(words) > CACHED_WORDS:
-                    words.clear()
         if ids:
             yield shard(number, ids, doc_ids)
 
@@ -124,3 +96,22 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     found = (files.select("block", "terminals", "doc_ids", "lengths", "rules", "symbols")
              .mapInArrow(read, "block long, doc_id long, place long, n_tokens long, ids_crc32 long"))
     return found.join(blocks, "block").select("doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """The ids of some documents, as ``doc_id, ids``; only what holds them is expanded."""
+    wanted = set(doc_ids)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for x in batch.to_pylist():
+                symbols, rules = np.frombuffer(x["symbols"], np.uint16), np.frombuffer(x["rules"], np.uint16).reshape(-1, 2)
+                sizes, start = np.frombuffer(x["rule_lengths"], np.int32), 0
+                for doc_id, length in zip(x["doc_ids"], x["lengths"]):
+                    if doc_id in wanted:
+                        ids = read_range(symbols, rules, sizes, x["terminals"], start, length)
+                        yield pa.RecordBatch.from_pydict({"doc_id": pa.array([doc_id], pa.int64()), "ids": [ids.astype(np.int32)]})
+                    start += length
+
+    files = spark.read.schema(FILE_SCHEMA).parquet(path)
+    return files.filter(F.arrays_overlap("doc_ids", F.lit(doc_ids).cast("array<long>"))).mapInArrow(read, "doc_id long, ids array<int>")
