@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 QUERIES_PER_BLOCK = 512
 ROWS_PER_BLOCK = 4096
+QUERIES_AT_ONCE = 32
 SCHEMA = "query_id long, vec_id long, score long"
 
 
@@ -40,19 +41,25 @@ def block_scores(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Inner products of all queries with all rows, one term (component) after the other.
 
     Each term's posting list holds the rows with a weight there; the queries
-    that use the term add their weighted postings to the dense scores.
+    that use the term add their weighted postings to the dense scores. A term
+    that most rows have is added as a whole, which spares looking up places.
+    A few queries at a time keep their scores in the processor's cache.
     """
     terms = min(queries.shape[1], rows.shape[1])
     bound = int(np.abs(queries).max(initial=0)) * int(np.abs(rows).max(initial=0)) * terms
     kind = np.int32 if bound < 2**31 else np.int64
     queries, columns = queries.astype(kind), np.ascontiguousarray(rows.T.astype(kind))
+    postings = [np.flatnonzero(columns[term]) for term in range(terms)]
     scores = np.zeros((len(queries), len(rows)), kind)
-    for term in range(terms):
-        users, postings = np.flatnonzero(queries[:, term]), np.flatnonzero(columns[term])
-        if len(postings) == len(rows) and len(users) == len(queries):
-            scores += queries[:, term, None] * columns[term]
-        elif len(postings) and len(users):
-            scores[np.ix_(users, postings)] += queries[users, term, None] * columns[term, postings]
+    added = np.empty((QUERIES_AT_ONCE, len(rows)), kind)
+    for start in range(0, len(queries), QUERIES_AT_ONCE):
+        some, own = queries[start:start + QUERIES_AT_ONCE], scores[start:start + QUERIES_AT_ONCE]
+        for term in range(terms):
+            if 2 * len(postings[term]) > len(rows):
+                own += np.multiply(some[:, term, None], columns[term], out=added[:len(some)])
+            elif len(postings[term]):
+                users = np.flatnonzero(some[:, term])
+                own[np.ix_(users, postings[term])] += some[users, term, None] * columns[term, postings[term]]
     return scores
 
 
