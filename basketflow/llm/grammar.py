@@ -67,8 +67,28 @@ def expansion_lengths(rules: np.ndarray, terminals: int) -> np.ndarray:
     return lengths[terminals:]
 
 
+def expand_all(symbols: np.ndarray, rules: np.ndarray, terminals: int) -> np.ndarray:
+    """The ids of a whole shard; each rule is expanded once, into a table.
+
+    The rules of one round stood for different places of the shard, five or
+    more each, so the table stays in proportion to the shard.
+    """
+    lengths = np.concatenate((np.ones(terminals, np.int64), expansion_lengths(rules, terminals)))
+    ends = np.cumsum(lengths)
+    starts = ends - lengths
+    table = np.arange(ends[-1], dtype=np.uint32)
+    begin, end = starts.tolist(), ends.tolist()
+    for rule, (left, right) in enumerate(rules.tolist(), terminals):
+        middle = begin[rule] + end[left] - begin[left]
+        table[begin[rule]:middle] = table[begin[left]:end[left]]
+        table[middle:end[rule]] = table[begin[right]:end[right]]
+    count = lengths[symbols]
+    ends = np.cumsum(count)
+    return table[np.arange(count.sum()) + np.repeat(starts[symbols] - ends + count, count)]
+
+
 def expand(symbols: np.ndarray, rules: np.ndarray, terminals: int) -> np.ndarray:
-    """The ids that the symbols stand for."""
+    """The ids that a few symbols stand for."""
     symbols = symbols.astype(np.uint32)
     while len(rules):
         new = symbols >= terminals

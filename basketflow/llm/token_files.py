@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from basketflow.llm.encoding import SLICE_BYTES, piece_ids
-from basketflow.llm.grammar import SYMBOLS, compress, expand, expansion_lengths, read_range
+from basketflow.llm.grammar import SYMBOLS, compress, expand_all, expansion_lengths, read_range
 from basketflow.llm.words import array_of, slices
 
 END_ID = 2
@@ -82,7 +82,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             for row in range(len(batch)):
                 x = batch.slice(row, 1).to_pydict()
                 rules = np.frombuffer(x["rules"][0], np.uint16).reshape(-1, 2)
-                ids = memoryview(expand(np.frombuffer(x["symbols"][0], np.uint16), rules, x["terminals"][0]).astype("<u4")).cast("B")
+                ids = memoryview(expand_all(np.frombuffer(x["symbols"][0], np.uint16), rules, x["terminals"][0]).astype("<u4")).cast("B")
                 ends = np.cumsum(x["lengths"][0], dtype=np.int64)
                 starts = ends - x["lengths"][0]
                 sums = [zlib.crc32(ids[4 * a:4 * b]) for a, b in zip(starts.tolist(), ends.tolist())]
