@@ -154,3 +154,34 @@ def token_ids(docs: list[dict], tokenizer) -> list[tuple]:
         found.append((d["doc_id"], start, len(ids), zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids))))
         start += len(ids)
     return found
+
+
+def periodic_runs(own: list[str], least: int = 6, repeats: int = 4) -> list[tuple[int, int, int]]:
+    """(start, length, period) by comparing the words with themselves at every distance."""
+    found: dict[tuple[int, int], int] = {}
+    for period in range(1, len(own) // repeats + 1):
+        start = 0
+        while start + period < len(own):
+            end = start
+            while end + period < len(own) and own[end] == own[end + period]:
+                end += 1
+            if end - start + period >= max(least, repeats * period):
+                found.setdefault((start, end - start + period), period)
+            start = max(end, start + 1)
+    return sorted((start, length, period) for (start, length), period in found.items())
+
+
+def hash_tree(leaves: list[str]) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The root, and each leaf's siblings from the bottom up."""
+    nodes, below, paths = leaves, [[i] for i in range(len(leaves))], [[] for _ in leaves]
+    while len(nodes) > 1:
+        parents, under = [], []
+        for start in range(0, len(nodes), 16):
+            run, own = nodes[start:start + 16], below[start:start + 16]
+            for i, inside in enumerate(own):
+                for leaf in inside:
+                    paths[leaf].append(("".join(run[:i]), "".join(run[i + 1:])))
+            parents.append(sha("".join(run)))
+            under.append([leaf for inside in own for leaf in inside])
+        nodes, below = parents, under
+    return nodes[0], paths
