@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.plans import inputs
-from basketflow.plans.params import K, LATE_DELAY_SECONDS, POOL, param
+from basketflow.plans.params import AS_OF, K, LATE_DELAY_SECONDS, POOL, param
 from basketflow.session import job_dir
-from basketflow.sources.topics import CLICKSTREAM, PRODUCT_CHANGE, PROMO_RULE, TOPIC_TABLES
+from basketflow.sources.records import write_records, write_records_kafka
+from basketflow.sources.topics import CLICKSTREAM, PRODUCT_CHANGE, PROMO_RULE, RECOMMENDATION, TOPIC_TABLES, read_kafka_topic
 from basketflow.streaming import jobs
+from basketflow.streaming.continuous import keep_recommendations
+from basketflow.streaming.runner import topic_stream
 
 CLICK_GLOB = f"{TOPIC_TABLES[CLICKSTREAM]}.parquet"
 PRODUCT_GLOB = f"{TOPIC_TABLES[PRODUCT_CHANGE]}.parquet"
@@ -87,3 +90,25 @@ def streaming_recommendations(spark: SparkSession, tables_dir: str, root: str |
         spark, tables_dir, root, inputs.product_changes(spark, tables_dir),
         inputs.promo_changes(spark, tables_dir), CLICK_GLOB,
         k=param(spark, "k", K), pool=param(spark, "pool", POOL))
+
+
+def continuous_recommendations(spark: SparkSession, tables_dir: str, root: str | None = None, as_of: str | None = None,
+                               max_files: int | None = jobs.FILES_PER_BATCH, bootstrap: str | None = None,
+                               until_stopped: bool = False):
+    """Keep every shopper's list right as clicks, product changes and rules arrive, and publish changed lists.
+
+    The topics are read from the folder's tables and lists are published as
+    files below ``root``; with ``bootstrap``, the address of a Kafka broker,
+    both are topics there. By default the job ends with the present input and
+    returns the served lists as of the cutoff. With ``until_stopped`` it goes
+    on, makes lists for the present time and returns the running query.
+    """
+    root = root or job_dir(spark, "continuous_recommendations", tables_dir)
+    if bootstrap:
+        topics = {topic: read_kafka_topic(spark, bootstrap, topic, streaming=True) for topic in TOPIC_TABLES}
+        publish = lambda lists, batch_id: write_records_kafka(lists, "user_id", bootstrap, RECOMMENDATION)
+    else:
+        topics = {topic: topic_stream(spark, tables_dir, f"{table}.parquet", max_files) for topic, table in TOPIC_TABLES.items()}
+        publish = lambda lists, batch_id: write_records(lists, "user_id", f"{root}/published", str(batch_id))
+    cutoff = as_of or (None if until_stopped else param(spark, "as_of", AS_OF))
+    return keep_recommendations(spark, topics, root, cutoff, param(spark, "k", K), param(spark, "pool", POOL), publish, until_stopped)
