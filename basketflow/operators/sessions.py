@@ -51,3 +51,24 @@ def sessionize(clicks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
     """Sessions: ``user_id, session_start, last_event, events, purchases, products``."""
     events = clicks.select("user_id", "event_time", "event_id", "action", "product_id")
     return summarize_sessions(assign_sessions(events, gap_seconds, chunk_seconds))
+
+
+def searches_followed(clicks: DataFrame) -> DataFrame:
+    """What each search led to: ``search_id, query, product_id, purchases``.
+
+    A search leads to the product events after it in its session, up to the
+    next search, also one without a query. Searches that led to none have a
+    null product. ``clicks`` carry their ``query``.
+    """
+    events = clicks.select("user_id", "event_time", "event_id", "action", "product_id", "query")
+    tagged = assign_sessions(events).withColumn("_chunk", time_chunk("event_time", SESSION_CHUNK_SECONDS))
+    searched = F.col("action") == "search"
+    tagged = tagged.withColumn("_search", F.when(searched, F.struct("event_time", "event_id", "query")))
+    tagged = running_max(tagged, ["user_id"], EVENT_ORDER, "_chunk", "_search", "_last")
+    led = tagged.filter(F.col("action").isin("view", "click", "add_to_cart", "purchase") & F.col("product_id").isNotNull()
+                        & (F.col("_last.event_time") >= F.col("session_start")) & F.col("_last.query").isNotNull())
+    found = (led.groupBy(F.col("_last.event_id").alias("search_id"), F.col("_last.query").alias("query"), "product_id")
+             .agg(F.count_if(F.col("action") == "purchase").alias("purchases")))
+    searches = events.filter(searched & F.col("query").isNotNull()).select(F.col("event_id").alias("search_id"), "query")
+    lost = searches.join(found.select("search_id"), "search_id", "left_anti")
+    return found.unionByName(lost.withColumn("product_id", F.lit(None).cast("bigint")).withColumn("purchases", F.lit(0).cast("bigint")))

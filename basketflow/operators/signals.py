@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketflow.functions.times import cutoffs_array
+
 PURCHASE = "purchase"
 
 
@@ -103,3 +106,31 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column]
     w = Window.partitionBy(*group).orderBy(*order)
     return (rows.withColumn(rank_name, F.row_number().over(w).cast("bigint"))
             .filter(F.col(rank_name) <= k))
+
+
+def decayed_at_cutoffs(rows: DataFrame, cutoffs: Sequence[datetime], keys: Sequence[str], half_life: timedelta) -> DataFrame:
+    """Per key and cutoff, the weight of all earlier rows, halved with every ``half_life`` of age: ``as_of``, keys, ``affinity``.
+
+    A row only counts towards the first cutoff after it. From there the sum is
+    carried from cutoff to cutoff and decays as a whole, so old rows are never
+    read again. A key's rows begin with its first cutoff and never end.
+    """
+    cutoffs = sorted(cutoffs)
+    times = cutoffs_array(cutoffs)
+    half = half_life / timedelta(microseconds=1)
+    first = F.size(F.filter(times, lambda cutoff: cutoff <= F.col("event_time")))
+    dated = rows.withColumn("_first", first).filter(F.col("_first") < len(cutoffs))
+    age = F.unix_micros(F.element_at(times, F.col("_first") + 1)) - F.unix_micros("event_time")
+    sums = dated.groupBy(*keys, "_first").agg(F.sum(F.col("weight") * F.pow(F.lit(2.0), -age / half)).alias("_sum"))
+    new = F.map_from_entries(F.collect_list(F.struct("_first", "_sum")))
+    keeps = F.array(*[F.lit(0.5 ** ((b - a) / half_life)) for a, b in zip([cutoffs[0], *cutoffs], cutoffs)])
+
+    def carry(sofar: Column, place: Column) -> Column:
+        last = F.coalesce(F.try_element_at(sofar, F.lit(-1)), F.lit(0.0))
+        added = F.coalesce(F.try_element_at(F.col("_new"), place), F.lit(0.0))
+        return F.concat(sofar, F.array(last * F.element_at(keeps, place + 1) + added))
+
+    carried = F.aggregate(F.sequence(F.lit(0), F.lit(len(cutoffs) - 1)), F.array().cast("array<double>"), carry)
+    per_key = sums.groupBy(*keys).agg(new.alias("_new"), F.min("_first").alias("_start")).withColumn("_values", carried)
+    return (per_key.select(*keys, "_start", F.posexplode("_values").alias("_place", "affinity")).filter("_place >= _start")
+            .select(F.element_at(times, F.col("_place") + 1).alias("as_of"), *keys, "affinity"))

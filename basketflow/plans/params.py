@@ -17,6 +17,9 @@ LAST_DAY = "2026-03-30"
 # Recommendation list length and per-category candidate pool size.
 K = 3
 POOL = 10
+# Lists learnt from everyone's tastes: cutoff of the clicks they learn from, and length.
+TASTE_AS_OF = "2026-03-24T00:00:00Z"
+TASTE_K = 10
 # Lateness bound for late-event audits, in seconds.
 LATE_DELAY_SECONDS = 3600
 

@@ -15,9 +15,10 @@ from basketflow.operators.promos import (match_best_rule, rule_history, rule_win
                                          same_priority_conflicts, rule_state)
 from basketflow.operators.recommend import boosted_offers, candidate_pool, rank_for_users
 from basketflow.operators.signals import cumulative_at_cutoffs, top_per_group
+from basketflow.operators.taste import best_products, learn_tastes
 from basketflow.plans import inputs
-from basketflow.plans.params import AS_OF, FIRST_DAY, K, LAST_DAY, POOL, param
-from basketflow.session import job_dir
+from basketflow.plans.params import AS_OF, FIRST_DAY, K, LAST_DAY, POOL, TASTE_AS_OF, TASTE_K, param
+from basketflow.session import job_dir, materialize
 from basketflow.sources.records import read_records, write_records
 
 RECOMMENDATION_COLUMNS = ["user_id", "as_of", "slot", "product_id", "score", "rule_id"]
@@ -248,3 +249,15 @@ def batch_recommendations(spark: SparkSession, tables_dir: str, as_of: str | Non
     recs = sig.recommendations(k or param(spark, "k", K), pool or param(spark, "pool", POOL))
     publish_recommendations(recs, f"{root}/records", as_of)
     return read_published(spark, f"{root}/records").filter(F.col("as_of") == ts_lit(as_of))
+
+
+def collaborative_recommendations(spark: SparkSession, tables_dir: str, as_of: str | None = None, k: int | None = None) -> DataFrame:
+    """Ten products for each shopper, of any category, learnt from everyone's engagement before the cutoff."""
+    before = ts_lit(as_of or param(spark, "taste_as_of", TASTE_AS_OF))
+    clicks = weighted(inputs.clicks(spark, tables_dir)).filter((F.col("event_time") < before) & F.col("product_id").isNotNull())
+    weights = materialize(clicks.groupBy("user_id", "product_id").agg(
+        F.sum("weight").alias("weight"), F.bool_or(F.col("action") == "purchase").alias("bought")))
+    if weights.isEmpty():
+        return spark.createDataFrame([], "user_id BIGINT, slot BIGINT, product_id BIGINT, score DOUBLE")
+    users, products = learn_tastes(weights)
+    return best_products(users, products, weights.filter("bought"), k or param(spark, "taste_k", TASTE_K))
