@@ -58,24 +58,47 @@ def category_affinity(enriched_weighted: DataFrame) -> DataFrame:
             .groupBy("user_id", "category").agg(F.sum("weight").cast("bigint").alias("affinity")))
 
 
-def windowed_popularity(weighted_clicks: DataFrame, size: str, slide: str | None = None) -> DataFrame:
-    """Popularity per event-time window: tumbling (``size``) or sliding (``slide``).
-
-    Clicks are first reduced to one row per (slide step, product, user), so
-    the sliding fan-out multiplies distinct triples, not raw events.
-    """
-    step = slide or size
-    base = (weighted_clicks.filter(F.col("product_id").isNotNull())
+def _hourly_weights(weighted_clicks: DataFrame, step: str) -> DataFrame:
+    """One row per (step, product, user), so that what follows grows with these and not with the clicks."""
+    return (weighted_clicks.filter(F.col("product_id").isNotNull())
             .groupBy(F.window("event_time", step).start.alias("_step"), "product_id", "user_id")
             .agg(F.sum("weight").alias("_w")))
-    win = F.window("_step", size, slide) if slide else F.window("_step", size)
-    return (base.groupBy(win.alias("w"), "product_id")
-            .agg(F.sum("_w").cast("bigint").alias("popularity"),
-                 F.count_distinct("user_id").alias("users"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+
+
+def windowed_popularity(weighted_clicks: DataFrame, size: str) -> DataFrame:
+    """Popularity per event-time window of ``size``, one after the other."""
+    return (_hourly_weights(weighted_clicks, size).groupBy("_step", "product_id")
+            .agg(F.sum("_w").cast("bigint").alias("popularity"), F.count("user_id").alias("users"))
+            .select(F.col("_step").alias("window_start"), (F.col("_step") + F.expr(f"interval {size}")).alias("window_end"),
                     "product_id", "popularity", "users"))
 
 
+def sliding_popularity(weighted_clicks: DataFrame, hours: int) -> DataFrame:
+    """Popularity per window of ``hours`` hours, advancing by one hour.
+
+    Only what changes from window to window is summed: an hour's weight enters
+    with the first window that holds it and leaves after the last. A user
+    counts from the first window with one of their hours to the last before a
+    gap. Running sums of the changes give each window's figures, and only
+    finished rows are written out hour by hour.
+    """
+    hour = lambda count: F.make_dt_interval(hours=F.lit(count))
+    clicks = _hourly_weights(weighted_clicks, "1 hour")
+    own = Window.partitionBy("product_id", "user_id").orderBy("_step")
+    begins = F.coalesce(F.col("_step") - F.lag("_step").over(own) >= hour(hours), F.lit(True)).cast("bigint")
+    ends = F.coalesce(F.lead("_step").over(own) - F.col("_step") >= hour(hours), F.lit(True)).cast("bigint")
+    changes = clicks.withColumns({"_begins": begins, "_ends": ends}).select("product_id", F.inline(F.array(
+        F.struct((F.col("_step") - hour(hours - 1)).alias("_from"), F.col("_w").alias("_weight"), F.col("_begins").alias("_users")),
+        F.struct((F.col("_step") + hour(1)).alias("_from"), (-F.col("_w")).alias("_weight"), (-F.col("_ends")).alias("_users")))))
+    changes = changes.groupBy("product_id", "_from").agg(F.sum("_weight").alias("_weight"), F.sum("_users").alias("_users"))
+    # A product has one row an hour at most.
+    times = Window.partitionBy("product_id").orderBy("_from")
+    spans = changes.select("product_id", "_from", (F.lead("_from").over(times) - hour(1)).alias("_last"),
+                           F.sum("_weight").over(times).cast("bigint").alias("popularity"), F.sum("_users").over(times).alias("users"))
+    return (spans.filter("users > 0").withColumn("window_start", F.explode(F.sequence("_from", "_last", hour(1))))
+            .select("window_start", (F.col("window_start") + hour(hours)).alias("window_end"), "product_id", "popularity", "users"))
+
+
 def user_state(clicks: DataFrame) -> DataFrame:
     """Per user: events, purchases, last activity time, last product touched."""
     last_key = F.when(F.col("product_id").isNotNull(), F.struct("event_time", "event_id"))

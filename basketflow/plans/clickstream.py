@@ -15,7 +15,7 @@ from basketflow.operators.sessions import (assign_sessions, sessionize as sessio
                                           summarize_sessions)
 from basketflow.operators.signals import (product_popularity as popularity_of, top_per_group,
                                           user_purchases as purchases_of, user_state as state_of,
-                                          windowed_popularity)
+                                          sliding_popularity, windowed_popularity)
 from basketflow.plans import inputs
 from basketflow.plans.params import AS_OF, LATE_DELAY_SECONDS, param
 from basketflow.session import job_dir
@@ -246,7 +246,7 @@ def product_popularity_hourly(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def product_popularity_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product popularity over 24-hour windows sliding by one hour."""
-    return windowed_popularity(weighted(inputs.clicks(spark, tables_dir)), "24 hours", "1 hour")
+    return sliding_popularity(weighted(inputs.clicks(spark, tables_dir)), hours=24)
 
 
 def trending_products(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
@@ -274,22 +274,22 @@ def approx_product_reach(spark: SparkSession, tables_dir: str, rsd: float = 0.01
                  F.approx_count_distinct("user_id", rsd).alias("approx_users")))
 
 
-def batch_marks(clicks: DataFrame, delay_seconds: int) -> DataFrame:
-    """Per landing batch: the lateness mark from all earlier batches.
+def newest_per_batch(clicks: DataFrame) -> DataFrame:
+    """The largest event time of each landing batch, as ``max_time``."""
+    return clicks.groupBy("batch_id").agg(F.max("event_time").alias("max_time"))
 
-    One row per batch, so the running maximum over batches is a window over
-    a small table.
-    """
-    per_batch = clicks.groupBy("batch_id").agg(F.max("event_time").alias("_max"))
-    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    return per_batch.select("batch_id", (F.max("_max").over(earlier)
-                                         - F.make_dt_interval(secs=F.lit(delay_seconds)))
-                            .alias("mark"))
 
+def flag_late(clicks: DataFrame, delay_seconds: int = LATE_DELAY_SECONDS, newest: DataFrame | None = None) -> DataFrame:
+    """Clicks below their batch's mark, with the mark and the lateness in seconds.
 
-def flag_late(clicks: DataFrame, delay_seconds: int = LATE_DELAY_SECONDS) -> DataFrame:
-    """Clicks below their batch's mark, with the mark and the lateness in seconds."""
-    marks = batch_marks(clicks, delay_seconds)
+    A batch's mark lies ``delay_seconds`` before the largest event time of all
+    earlier batches. ``newest`` may hold the largest times, also of batches
+    that aren't in ``clicks``; with one row per batch, the running maximum is a
+    window over a small table.
+    """
+    newest = newest_per_batch(clicks) if newest is None else newest
+    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    marks = newest.select("batch_id", (F.max("max_time").over(earlier) - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("mark"))
     late = clicks.join(marks, "batch_id").filter(F.col("event_time") < F.col("mark"))
     lateness = seconds_between(F.col("mark"), F.col("event_time")) + F.lit(float(delay_seconds))
     return late.select("event_id", "batch_id", "event_time", "mark",

@@ -25,6 +25,7 @@ from basketflow.sources.topics import CLICKSTREAM, PRODUCT_CHANGE, PROMO_RULE
 from basketflow.streaming.landing import (BATCH, ClickLanding, Landing, earlier_batches,
                                           write_batch)
 from basketflow.streaming.runner import run_stream, topic_stream
+from basketflow.streaming.state import StateTable
 
 QUARANTINE_DDL = ("topic STRING, topic_partition INT, record_offset BIGINT, record_time TIMESTAMP, "
                   "reason STRING, record_value BINARY")
@@ -153,29 +154,34 @@ def dedupe_stream(spark: SparkSession, source: str, root: str, glob: str | None
 class LateAudit:
     """``foreachBatch`` landing of clicks that also flags late rows.
 
-    The largest event time of each landing batch is kept in ``root/marks``;
-    a click is held against the batches before its own, also after a restart
-    and when a landing batch is spread over several micro-batches.
+    The largest event time of each landing batch is kept as a mark; a click is
+    held against the landing batches before its own. Mostly these come in
+    order, and only the new clicks are judged. When an older landing batch
+    arrives behind a newer one, the marks after it may move, so all landed
+    clicks are judged again.
     """
 
     def __init__(self, spark: SparkSession, root: str, delay_seconds: int):
-        self.spark, self.root, self.delay = spark, root, delay_seconds
+        self.delay = delay_seconds
         self.landing = ClickLanding(spark, f"{root}/clicks", f"{root}/quarantine")
+        self.marks = StateTable(spark, f"{root}/marks", "batch_id BIGINT, max_time TIMESTAMP",
+                                lambda rows: rows.groupBy("batch_id").agg(F.max("max_time").alias("max_time")))
+        self.late = StateTable(spark, f"{root}/late", "event_id BIGINT, batch_id BIGINT, event_time TIMESTAMP, mark TIMESTAMP, "
+                               "lateness_seconds DOUBLE", merge=None, merge_every=0)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        landed = self.landing.landed().filter(F.col(BATCH) < F.lit(int(batch_id))).select("event_id")
-        fresh = self.landing.land(batch, batch_id).join(landed, "event_id", "left_anti")
-        own = fresh.groupBy("batch_id").agg(F.max("event_time").alias("max_time"))
-        write_batch(own, f"{self.root}/marks", batch_id)
-        times = (self.spark.read.schema("batch_id BIGINT, max_time TIMESTAMP, ingest_batch BIGINT").parquet(f"{self.root}/marks")
-                 .filter(F.col(BATCH) <= F.lit(int(batch_id))).groupBy("batch_id").agg(F.max("max_time").alias("_max")))
-        earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-        marks = times.select("batch_id", (F.max("_max").over(earlier) - F.make_dt_interval(secs=F.lit(self.delay))).alias("mark"))
-        late = (fresh.join(marks, "batch_id").filter(F.col("event_time") < F.col("mark"))
-                .select("event_id", "batch_id", "event_time", "mark",
-                        ((F.unix_micros("mark") - F.unix_micros("event_time")).cast("double")
-                         / F.lit(1e6) + F.lit(float(self.delay))).alias("lateness_seconds")))
-        write_batch(late, f"{self.root}/late", batch_id)
+        from basketflow.plans.clickstream import flag_late, newest_per_batch
+        added, earlier = self.landing.land(batch, batch_id), self.marks.up_to(batch_id - 1)
+        oldest, newest = added.select(F.min("batch_id")).first()[0], earlier.select(F.max("batch_id")).first()[0]
+        if oldest is not None and newest is not None and oldest < newest:
+            clicks = self.landing.clicks(up_to=batch_id)
+            self.marks.replace(newest_per_batch(clicks), batch_id)
+            self.late.replace(flag_late(clicks, self.delay), batch_id)
+        else:
+            known = self.landing.landed().filter(F.col(BATCH) < F.lit(int(batch_id))).select("event_id")
+            fresh = added.join(known, "event_id", "left_anti")
+            self.marks.write(newest_per_batch(fresh), batch_id)
+            self.late.write(flag_late(fresh, self.delay, self.marks.up_to(batch_id)), batch_id)
 
 
 def late_event_stream(spark: SparkSession, source: str, root: str, glob: str | None = None,
@@ -184,10 +190,7 @@ def late_event_stream(spark: SparkSession, source: str, root: str, glob: str | N
     configure(spark)
     audit = LateAudit(spark, root, delay_seconds)
     run_stream(topic_stream(spark, source, glob, max_files), f"{root}/checkpoint", sink=audit)
-    if not has_files(spark, f"{root}/late/*/*.parquet"):
-        return spark.createDataFrame([], "event_id BIGINT, batch_id BIGINT, event_time TIMESTAMP, "
-                                         "mark TIMESTAMP, lateness_seconds DOUBLE")
-    return spark.read.parquet(f"{root}/late").drop(BATCH)
+    return audit.late.up_to(2**62)
 
 
 # ---------------------------------------------------------------- windows and sessions

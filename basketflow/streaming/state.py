@@ -45,7 +45,7 @@ class StateTable:
         changes = self._read("changes").filter(F.col(BATCH) <= F.lit(int(batch_id)))
         if newest is not None:
             changes = changes.filter(F.col(BATCH) > newest).unionByName(whole.filter(F.col(BATCH) == newest))
-        return self.merge(changes.drop(BATCH))
+        return self.merge(changes.drop(BATCH)) if self.merge else changes.drop(BATCH)
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         write_batch(changes, f"{self.path}/changes", batch_id)
@@ -53,3 +53,7 @@ class StateTable:
             # Reads the changes just written, and no whole of this batch.
             state = self.up_to(batch_id - 1).unionByName(self.changes_of(batch_id))
             write_batch(self.merge(state), f"{self.path}/whole", batch_id)
+
+    def replace(self, state: DataFrame, batch_id: int) -> None:
+        """Write the whole state anew; what earlier batches wrote no longer counts."""
+        write_batch(state, f"{self.path}/whole", batch_id)

@@ -3,6 +3,7 @@
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 import compare
@@ -100,9 +101,10 @@ def test_catalog_merge_any_batching(spark, small_dir, scratch):
     assert compare.first_difference(compare.spark_rows(merged), compare.spark_rows(want)) == ""
 
 
-def test_late_stream_equals_batch(spark, small_dir, scratch):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_late_stream_equals_batch(spark, small_dir, scratch, newest_first):
     records = read_topic(spark, small_dir, "clickstream")
-    split_by(records, "batch_id", 6, f"{scratch}/source")
+    split_by(records, "batch_id", 4, f"{scratch}/source", newest_first)
     live = jobs.late_event_stream(spark, f"{scratch}/source", f"{scratch}/late")
     batch = clickstream.flag_late(inputs.clicks(spark, small_dir), 3600)
     assert compare.first_difference(compare.spark_rows(live.select(*batch.columns)),
