@@ -31,6 +31,8 @@ SKETCH_WORDS = 16
 # they are first tied to one of them, and only those still apart are paired.
 PAIRED_AT_ONCE = 32
 BLOCK_SETS = 2048
+# A text is frequent if more than one in so many rows has it; so there are fewer such texts than this.
+OFTEN = 1000
 # Bits of the map of texts to be read again.
 MARKS = 1 << 26
 # What a chance match of a segment costs, in entries to be sent.
@@ -386,8 +388,13 @@ def near_copies(documents: DataFrame, row_id: str = "doc_id", text: str = "text"
     groups = found.sets.join(joined.withColumnRenamed("node", "key"), "key", "left").select(
         "key", "first_id", F.coalesce("component", "key").alias("component"))
     smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return found.rows.join(groups.join(smallest, "component").select("key", "component_id"), "key", "left").select(
-        F.col("id").alias(row_id), "row", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+    groups = groups.join(smallest, "component").select("key", "component_id")
+    # Texts that many rows repeat get their group by broadcast (there are few of them), and spread over all tasks below.
+    often = found.rows.groupBy("key").count().filter(F.col("count") * OFTEN > documents.count()).select("key")
+    often = F.broadcast(groups.join(often, "key", "left_semi").select("key", F.col("component_id").alias("_known")))
+    rows = found.rows.join(often, "key", "left").withColumn("key", F.when(F.col("_known").isNull() & (F.col("n_shingles") > 0), F.col("key")).otherwise(F.xxhash64("id", F.lit(2))))
+    return rows.join(groups, "key", "left").select(
+        F.col("id").alias(row_id), "row", "n_shingles", F.coalesce("_known", "component_id", "id").alias("component_id"))
 
 
 def without_near_copies(documents: DataFrame, row_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketflow.llm.tables import tasks_for
+
 MARKS = "!\"#$%&()*+/:;<=>?@[\\]^_{|}~"
 # The classifier is fitted on about this many labelled rows at most; a hash decides which.
 FIT_ROWS = 40_000
@@ -110,9 +112,10 @@ def fit_quality(documents: DataFrame, labels: DataFrame, row_id: str = "doc_id",
     share = min(1.0, 0.95 * fit_rows / max(known.count(), 1))
     known = known.filter(F.pmod(F.xxhash64("_id", F.lit(3)), F.lit(1_000_000)) < int(share * 1_000_000))
     measures = statistics(F.col(text))
-    rows = documents.filter(F.col(text).isNotNull()).join(known, F.col(row_id) == F.col("_id")).select(
+    # The sample is small at any size of the labels, so the texts stay where they are.
+    rows = documents.filter(F.col(text).isNotNull()).join(F.broadcast(known), F.col(row_id) == F.col("_id")).select(
         "label", *[value.alias(name) for name, value in measures.items()])
-    return fit_rules(rows.checkpoint(), list(measures))
+    return fit_rules(rows.repartition(tasks_for(fit_rows)).checkpoint(), list(measures))
 
 
 def with_quality(documents: DataFrame, model: RuleModel, text: str = "text", into: str = "score") -> DataFrame:
@@ -123,4 +126,6 @@ def with_quality(documents: DataFrame, model: RuleModel, text: str = "text", int
     kept = [c for c in documents.columns if c != into]
     measured = documents.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("_row"),
                                 *[value.alias(name) for name, value in statistics(F.col(text)).items()])
-    return measured.select(*[F.col("_row").getField(c).alias(c) for c in kept], model.score().alias(into))
+    # The score leaves through a one-row generator. A filter on it would otherwise
+    # move below the statistics, which would then be worked out twice.
+    return measured.select(*[F.col("_row").getField(c).alias(c) for c in kept], F.inline(F.array(F.struct(model.score().alias(into)))))

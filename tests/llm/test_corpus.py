@@ -141,3 +141,12 @@ def test_pipeline_keeps_texts_and_fills_slots(spark, tables):
 
 def test_pipeline_on_empty_tables(spark, tables):
     assert corpus_pipeline.run(spark, f"{tables[0]}/empty").count() == 0
+
+
+def test_copies_of_a_document_are_dealt_apart(spark, tables):
+    docs = spark.createDataFrame([(i // 3, f"text {i // 3}", "a") for i in range(3000)], "doc_id long, text string, source string")
+    places = {}
+    for row in corpus_pipeline.deal_shards(spark, docs, tables[0]).collect():
+        places.setdefault(row.doc_id, []).append((row.shard, row.slot))
+    near = sum(a[0] == b[0] and abs(a[1] - b[1]) == 1 for own in places.values() for a, b in zip(sorted(own), sorted(own)[1:]))
+    assert len(places) == 1000 and near < 100
