@@ -43,9 +43,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Give each document its shard and its place there."""
+    """Give each document its shard and its place there; copies of a document are dealt apart."""
     prepare(spark)
-    return sharding.stratified_shards(docs)
+    numbered = docs.withColumn("_row_number", F.monotonically_increasing_id())
+    return sharding.stratified_shards(numbered, row_id="_row_number").drop("_row_number")
 
 
 STAGES = [
