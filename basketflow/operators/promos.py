@@ -15,11 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.operators.changelog import CHANGE_ORDER
-from basketflow.operators.joins import bounded_broadcast
+from basketflow.operators.joins import day_in_turn, days_touched
 
-# Rule tables are small by design; beyond this many rules the index is not
-# broadcast and Spark plans a shuffle join instead.
-MAX_BROADCAST_RULES = 200_000
+# Up to this many rule windows are sent to all tasks as sorted lists; more are joined as rows.
+MAX_INDEXED_RULES = 5_000
 
 _LOWEST = 2**31  # sorts rules with a null priority after every real priority
 
@@ -57,11 +56,11 @@ def _rule_item() -> Column:
 
 
 def rule_index(windows: DataFrame) -> tuple[DataFrame, Column]:
-    """Index rules for matching: per category, and the wildcard list.
+    """Index a small rule table for matching: per category, and the wildcard list.
 
-    Returns a frame ``(category, rules)`` for rules with a category and a
-    scalar-subquery column with the wildcard rules. Each array is sorted best
-    first (priority descending, then ``rule_id``).
+    Returns a broadcast frame ``(category, rules)`` for rules with a category
+    and a scalar-subquery column with the wildcard rules. Each array is sorted
+    best first (priority descending, then ``rule_id``).
     """
     item = _rule_item()
     specific = (windows.filter(F.col("category").isNotNull())
@@ -69,7 +68,7 @@ def rule_index(windows: DataFrame) -> tuple[DataFrame, Column]:
                 .agg(F.sort_array(F.collect_list(item)).alias("_rules")))
     wildcard = (windows.filter(F.col("category").isNull())
                 .select(F.sort_array(F.collect_list(item)).alias("_wild")))
-    return bounded_broadcast(specific, MAX_BROADCAST_RULES), wildcard.scalar()
+    return F.broadcast(specific), wildcard.scalar()
 
 
 def _applies(at: Column, price: Column):
@@ -82,14 +81,23 @@ def _applies(at: Column, price: Column):
 
 
 def match_best_rule(rows: DataFrame, windows: DataFrame, at: Column,
-                    category: str = "category", price: str = "price_cents") -> DataFrame:
+                    category: str = "category", price: str = "price_cents",
+                    most_indexed: int = MAX_INDEXED_RULES) -> DataFrame:
     """Add ``rule_id`` and ``boost_pct`` of the best rule applying to each row.
 
     ``at`` is the time to match at (a column or literal). Rows keep their
-    count: the rule index is joined by category (broadcast) and the best rule
-    is the first match in the pre-sorted arrays, so rows are never multiplied
-    by rules nor shuffled to pick a winner.
+    count. Up to ``most_indexed`` rule windows are broadcast as pre-sorted
+    arrays, and the first match is taken in place. Larger rule tables are
+    joined as rows; both ways give the same rules.
     """
+    small = windows.limit(most_indexed + 1).count() <= most_indexed
+    best = (_best_indexed if small else _best_joined)(rows, windows, at, category, price)
+    return (best.withColumn("rule_id", F.col("_best.rule_id"))
+            .withColumn("boost_pct", F.coalesce(F.col("_best.boost_pct"), F.lit(0)).cast("int"))
+            .drop("_best"))
+
+
+def _best_indexed(rows: DataFrame, windows: DataFrame, at: Column, category: str, price: str) -> DataFrame:
     specific, wildcard = rule_index(windows)
     # The wildcard list is a scalar subquery; give it its own column first,
     # since subqueries may not appear inside higher-order functions.
@@ -100,10 +108,26 @@ def match_best_rule(rows: DataFrame, windows: DataFrame, at: Column,
     none = F.filter(F.col("_wild"), lambda r: F.lit(False))
     own = F.filter(F.coalesce(F.col("_rules"), none), applies)
     best = F.get(F.sort_array(F.concat(F.slice(own, 1, 1), F.slice(wild, 1, 1))), 0)
-    return (joined.withColumn("_best", best).drop("_rules", "_rule_category", "_wild")
-            .withColumn("rule_id", F.col("_best.rule_id"))
-            .withColumn("boost_pct", F.coalesce(F.col("_best.boost_pct"), F.lit(0)).cast("int"))
-            .drop("_best"))
+    return joined.withColumn("_best", best).drop("_rules", "_rule_category", "_wild")
+
+
+def _best_joined(rows: DataFrame, windows: DataFrame, at: Column, category: str, price: str) -> DataFrame:
+    """Each different (category, price, time) meets the rules of its category and the wildcards, by day.
+
+    The best rule is a minimum that is taken before the shuffle too.
+    """
+    asked = rows.withColumn("_asked", F.struct(F.col(category).alias("category"), F.col(price).alias("price"), at.alias("at")))
+    scope = lambda name: F.coalesce(F.concat(F.lit("="), name), F.lit("*"))
+    rules = windows.select(_rule_item().alias("_rule"), scope(F.col("category")).alias("_scope"),
+                           F.explode(days_touched("active_from", "active_to")).alias("_day"))
+    own = F.col("_asked.category")
+    questions = asked.select("_asked").distinct().select(
+        "_asked", day_in_turn(F.col("_asked.at")).alias("_day"),
+        F.explode(F.array_distinct(F.array(scope(own), F.lit("*")))).alias("_scope"))
+    found = (questions.join(rules, ["_scope", "_day"])
+             .filter(_applies(F.col("_asked.at"), F.col("_asked.price"))(F.col("_rule")))
+             .groupBy("_asked").agg(F.min("_rule").alias("_best")))
+    return asked.join(found, "_asked", "left").drop("_asked")
 
 
 def rule_state(changes: DataFrame, as_of: Column) -> DataFrame:

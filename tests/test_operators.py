@@ -3,6 +3,7 @@
 import random
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -85,7 +86,25 @@ def test_enrich_asof_edges(spark):
     assert out == {1: (None, None), 2: (2, "b"), 3: (None, None), 4: (None, None), 5: (None, None)}
 
 
-def test_best_rule_edges(spark):
+def test_enrich_asof_long_ranges_brute_force(spark):
+    """Ranges from an hour to years, far more days than the join numbers apart."""
+    rnd = random.Random(5)
+    times = sorted({T0 + timedelta(hours=rnd.randint(-9000, 9000)) for _ in range(40)} | {T0 + timedelta(days=365 * 3000)})
+    rows = [(rnd.randint(1, 3), version, at, rnd.choice(["upsert", "upsert", "delete"]), f"c{version}", 1, True) for version, at in enumerate(times)]
+    events = [(i, T0 + timedelta(hours=rnd.randint(-12000, 12000)), rnd.choice([1, 2, 3, None])) for i in range(300)]
+    events += [(300 + i, at, key) for i, (key, _, at, *_) in enumerate(rows)]
+    want = {}
+    for event_id, at, key in events:
+        last = max([r for r in rows if r[0] == key and r[2] <= at], key=lambda r: r[1], default=None)
+        want[event_id] = last[1] if last and last[3] == "upsert" else None
+    frame = spark.createDataFrame(events, "event_id BIGINT, event_time TIMESTAMP, product_id BIGINT")
+    for days in (1, 4, 16):
+        found = enrich_asof(frame, version_history(changes(spark, rows), "product_id"), fields=("category",), days=days).collect()
+        assert len(found) == len(events) and {r.event_id: r.version for r in found} == want
+
+
+@pytest.mark.parametrize("most_indexed", [5_000, 0])
+def test_best_rule_edges(spark, most_indexed):
     rules = spark.createDataFrame(
         [(10, 1, T0, "upsert", "a", 0, T0 + timedelta(days=1), T0 + timedelta(days=3), 5, 20),
          (11, 1, T0, "upsert", None, 0, T0 + timedelta(days=1), None, 5, 30),
@@ -100,7 +119,7 @@ def test_best_rule_edges(spark):
          (3, "a", 600, T0 + timedelta(days=1)), (4, "b", 100, T0), (5, None, 100, T0 + timedelta(days=2)),
          (6, "a", None, T0 + timedelta(hours=1)), (7, "a", 100, T0 + timedelta(days=2))],
         "id BIGINT, category STRING, price_cents BIGINT, at TIMESTAMP")
-    out = {r.id: (r.rule_id, r.boost_pct) for r in match_best_rule(rows, windows, F.col("at")).collect()}
+    out = {r.id: (r.rule_id, r.boost_pct) for r in match_best_rule(rows, windows, F.col("at"), most_indexed=most_indexed).collect()}
     assert out == {1: (10, 20), 2: (11, 30), 3: (12, 50), 4: (None, 0), 5: (11, 30),
                    6: (13, 5), 7: (10, 20)}
 
