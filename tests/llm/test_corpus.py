@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -75,6 +76,31 @@ def test_account_number_ends_where_its_country_says(spark):
     assert all([r.text[x.start:x.end] for x in r.pii if x.kind == "iban"] == [r.number] for r in found)
 
 
+def test_secrets_need_a_word_before_them(spark):
+    # Made up for the test: not a real token.
+    secret = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"
+    texts = [(f'api_key = "{secret}"',), (f"commit {secret}",), ("token abcdefghijklmnopqrstuvwxyz",)]
+    found = pii.find_pii(spark.createDataFrame(texts, "text string")).collect()
+    assert [[(x.kind, r.text[x.start:x.end]) for x in r.pii] for r in found] == [[("secret", secret)], [], []]
+
+
+def test_places_in_a_text_with_many_matches(spark):
+    """Lists and texts longer than the pieces they are taken in, with characters of two and four bytes."""
+    pick = random.Random(9)
+    parts = [pick.choice(["é" * pick.randint(1, 90), "🙂 words ", "\n"]) + f" a{i}@b.example " for i in range(1000)]
+    text = "".join(parts) + "account " + "x" * 20 + " GB82WEST12345698765432"
+    row = pii.find_pii(spark.createDataFrame([(text,)], "text string")).first()
+    mails = [x for x in row.pii if x.kind == "email"]
+    assert [text[x.start:x.end] for x in mails] == [f"a{i}@b.example" for i in range(1000)]
+    assert [text[x.start:x.end] for x in row.pii if x.kind == "iban"] == ["GB82WEST12345698765432"]
+
+
+def test_running_sums(spark):
+    sizes = [0, 1, 127, 128, 129, 256, 1000]
+    frame = spark.createDataFrame([(list(range(size)),) for size in sizes], "x array<int>")
+    assert [r[0] for r in frame.select(pii.running_sums(F.col("x"))).collect()] == [[i * (i + 1) // 2 for i in range(size)] for size in sizes]
+
+
 def test_word_count_scores(spark, tables):
     found = sorted(map(tuple, jobs.language_model_scores(spark, tables[0]).drop("score").collect()))
     for got, want in zip(found, sorted(plain.word_count_scores(tables[1]["documents"])), strict=True):
