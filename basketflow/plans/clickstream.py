@@ -143,17 +143,22 @@ def user_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
                     week_monday(F.col("_first.event_time")).alias("cohort_week"), "signed_up"))
 
 
-def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Share of each weekly cohort active in each following week."""
-    c = inputs.clicks(spark, tables_dir).select("user_id", "event_time")
-    active = c.select("user_id", week_monday(F.col("event_time")).alias("week")).distinct()
-    cohorts = active.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+def _cohort_weeks(active: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Every cohort's weeks from its first to the last with any activity, and its number of shoppers."""
     sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
     last_week = active.select(F.max("week")).scalar()
-    grid = (sizes.withColumn("_last", last_week)
+    return (sizes.withColumn("_last", last_week)
             .withColumn("week_offset", F.explode(F.sequence(
                 F.lit(0), (F.datediff("_last", "cohort_week") / 7).cast("int"))))
             .drop("_last"))
+
+
+def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each weekly cohort active in each following week."""
+    c = inputs.clicks(spark, tables_dir).select("user_id", "event_time")
+    active = c.select("user_id", week_monday(F.col("event_time")).alias("week")).distinct()
+    cohorts = active.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    grid = _cohort_weeks(active, cohorts)
     counts = (active.join(cohorts, "user_id")
               .withColumn("week_offset", (F.datediff("week", "cohort_week") / 7).cast("int"))
               .groupBy("cohort_week", "week_offset").agg(F.count(F.lit(1)).alias("active")))
@@ -163,6 +168,28 @@ def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
                     (F.coalesce("active", F.lit(0)) / F.col("cohort_size")).alias("retention")))
 
 
+def cohort_spend_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each first-week cohort has spent by each week since, in all and per shopper.
+
+    The cohort's size counts shoppers who never bought too, and weeks without
+    purchases have a row, so the curves of cohorts can be laid side by side.
+    """
+    c = inputs.clicks(spark, tables_dir).select("user_id", "event_time", "action", "value")
+    paid = F.when(F.col("action") == F.lit("purchase"), F.col("value"))
+    active = (c.groupBy("user_id", week_monday(F.col("event_time")).alias("week"))
+              .agg(F.sum(paid).alias("paid")))
+    cohorts = active.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    spent = (active.filter(F.col("paid").isNotNull()).join(cohorts, "user_id")
+             .withColumn("week_offset", (F.datediff("week", "cohort_week") / 7).cast("int"))
+             .groupBy("cohort_week", "week_offset").agg(F.sum("paid").alias("paid")))
+    so_far = Window.partitionBy("cohort_week").orderBy("week_offset").rowsBetween(Window.unboundedPreceding, 0)
+    return (_cohort_weeks(active, cohorts).join(spent, ["cohort_week", "week_offset"], "left")
+            .withColumn("spend", F.coalesce("paid", F.lit(0.0)))
+            .withColumn("cumulative_spend", F.sum("spend").over(so_far))
+            .select("cohort_week", "week_offset", "cohort_size", "spend", "cumulative_spend",
+                    (F.col("cumulative_spend") / F.col("cohort_size")).alias("spend_per_shopper")))
+
+
 def time_to_first_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each buyer: first activity, first purchase, the delay and events before it."""
     c = inputs.clicks(spark, tables_dir).select("user_id", "event_time", "event_id", "action")

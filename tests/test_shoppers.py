@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import compare
 from basketflow.operators.erasure import without_owners
 from basketflow.operators.taste import best_products
-from basketflow.plans import catalog, inputs, recs, shoppers
+from basketflow.plans import catalog, clickstream, inputs, recs, shoppers
 from basketflow.sources.topics import ENVELOPE_DDL, read_topic
 from basketflow.streaming import jobs
 
@@ -48,6 +48,23 @@ def test_cart_alerts(spark, small_dir, clicks):
     assert Counter(map(tuple, found.collect())) == Counter(want) and want
 
 
+def test_cohort_spend(spark, small_dir, clicks):
+    monday = lambda c: (c.event_time - timedelta(days=c.event_time.weekday())).date()
+    first, spend = {}, Counter()
+    for c in clicks:
+        week = first.setdefault(c.user_id, monday(c))
+        if c.action == "purchase" and c.value is not None:
+            spend[week, (monday(c) - week).days // 7] += c.value
+    last, sizes = max(map(monday, clicks)), Counter(first.values())
+    found = {(r.cohort_week, r.week_offset): r for r in clickstream.cohort_spend_weekly(spark, small_dir).collect()}
+    assert set(found) == {(week, offset) for week in sizes for offset in range((last - week).days // 7 + 1)}
+    for (week, offset), row in found.items():
+        total = sum(spend[week, earlier] for earlier in range(offset + 1))
+        assert row.cohort_size == sizes[week] and row.spend == pytest.approx(spend[week, offset])
+        assert row.cumulative_spend == pytest.approx(total) and row.spend_per_shopper == pytest.approx(total / sizes[week])
+    assert sum(spend.values()) > 0
+
+
 def test_search_outcomes(spark, small_dir, clicks):
     """Walks through each shopper's events and remembers the last search of the session."""
     led, searches, last = Counter(), {}, {}
