@@ -8,7 +8,9 @@ products they bought before the cutoff. The top ``k`` by score, then
 ``product_id``, fill slots 1..k.
 
 All functions take an ``as_of`` column on their inputs, so one plan serves a
-single cutoff or a whole backfill of cutoffs.
+single cutoff or a whole backfill of cutoffs. A shopper's affinities come with
+all the cutoffs at which they hold, and are only spread over these where the
+shopper's lists are made.
 """
 
 from __future__ import annotations
@@ -16,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.operators.joins import bounded_broadcast
 from basketflow.operators.promos import match_best_rule
 from basketflow.operators.signals import top_per_group
 from basketflow.session import materialize
@@ -26,6 +27,9 @@ from basketflow.session import materialize
 # and adaptive skew handling splits categories that many shoppers engage with.
 MAX_BROADCAST_OFFERS = 2_000_000
 
+# Affinities at single cutoffs that one task ranks, so that it sorts in memory.
+AFFINITIES_PER_TASK = 500_000
+
 
 def candidate_pool(live: DataFrame, popularity: DataFrame, pool: int) -> DataFrame:
     """Top ``pool`` in-stock products per ``(as_of, category)`` by popularity.
@@ -48,31 +52,57 @@ def boosted_offers(pool_rows: DataFrame, rule_windows: DataFrame) -> DataFrame:
     return match_best_rule(pool_rows, rule_windows, F.col("as_of"))
 
 
+def _offer_lists(offers: DataFrame) -> DataFrame:
+    """One row per ``(as_of, category)`` with its offers, best first.
+
+    In one category a shopper's scores only differ by what the offers bring
+    along, ``popularity x (100 + boost_pct)``, so this order is that of the
+    scores of every shopper with a positive affinity.
+    """
+    gain = F.col("popularity").cast("bigint") * (F.lit(100) + F.col("boost_pct")).cast("bigint")
+    offer = F.struct((-gain).alias("loss"), "product_id", "rule_id")
+    return offers.groupBy("as_of", "category").agg(F.sort_array(F.collect_list(offer)).alias("_offers"))
+
+
 def rank_for_users(affinity: DataFrame, offers: DataFrame, first_purchase: DataFrame,
                    k: int) -> DataFrame:
     """Score and rank candidates per shopper and cutoff.
 
-    ``affinity``: ``as_of, user_id, category, affinity``. ``offers``:
-    ``as_of, category, product_id, popularity, rule_id, boost_pct``.
-    ``first_purchase``: ``user_id, product_id, first_purchase``.
+    ``affinity``: ``as_of, user_id, category, affinity``, where ``as_of`` is an
+    array of all cutoffs with this affinity. ``offers``: ``as_of, category,
+    product_id, popularity, rule_id, boost_pct``. ``first_purchase``:
+    ``user_id, product_id, first_purchase``, one row per pair.
+
+    Affinities and purchases are brought together by shopper. All that follows
+    happens in the shopper's own task, so neither the cutoffs nor the
+    candidates are ever shuffled: each affinity is spread over its cutoffs,
+    meets the offers of its category there, and takes along the best ``k`` that
+    the shopper has not bought.
 
     Offers are bounded by categories x pool per cutoff. They are written once
-    to the checkpoint folder and, after their row count is checked, broadcast,
-    so the shopper side is never shuffled to meet them and the fan-out to
-    candidates runs in the shoppers' own tasks. Left to size estimates, the
-    planner may instead broadcast the shoppers and stream the few offer
-    partitions, putting the whole fan-out in one task. Categories match as
-    exact text; null never equals.
+    to the checkpoint folder and, after their row count is checked, broadcast.
+    Categories match as exact text; null never equals.
     """
-    offer_cols = materialize(offers.select("as_of", "category", "product_id", "popularity",
-                                           "rule_id", "boost_pct"))
-    scored = affinity.join(bounded_broadcast(offer_cols, MAX_BROADCAST_OFFERS), ["as_of", "category"])
-    bought = first_purchase.select("user_id", "product_id", "first_purchase")
-    scored = (scored.join(bought, ["user_id", "product_id"], "left")
-              .filter(F.col("first_purchase").isNull() | (F.col("first_purchase") >= F.col("as_of"))))
-    score = (F.col("affinity").cast("bigint") * F.col("popularity").cast("bigint")
-             * (F.lit(100) + F.col("boost_pct")).cast("bigint"))
-    scored = scored.withColumn("score", score)
-    ranked = top_per_group(scored, ["as_of", "user_id"],
+    offers = materialize(offers.select("as_of", "category", "product_id", "popularity",
+                                       "rule_id", "boost_pct"))
+    few = offers.count() <= MAX_BROADCAST_OFFERS
+    hint = F.broadcast if few else lambda frame: frame
+    affinity = materialize(affinity.filter(F.col("category").isNotNull()))
+    at_cutoffs = affinity.select(F.sum(F.size("as_of"))).first()[0] or 0
+    tasks = max(int(affinity.sparkSession.conf.get("spark.sql.shuffle.partitions")), at_cutoffs // AFFINITIES_PER_TASK + 1)
+
+    # Only purchases of products on offer matter.
+    bought = (first_purchase.join(hint(offers.select("product_id").distinct()), "product_id", "left_semi")
+              .repartition(tasks, "user_id").groupBy("user_id")
+              .agg(F.map_from_entries(F.collect_list(F.struct("product_id", "first_purchase"))).alias("_bought")))
+    spread = (affinity.repartition(tasks, "user_id").join(bought, "user_id", "left")
+              .withColumn("as_of", F.explode("as_of")).join(hint(_offer_lists(offers)), ["as_of", "category"]))
+    open_to = F.filter("_offers", lambda offer: F.coalesce(
+        F.try_element_at("_bought", offer["product_id"]) >= F.col("as_of"), F.lit(True)))
+    left = F.when(F.col("_bought").isNull(), F.col("_offers")).otherwise(open_to)
+    best = F.when(F.col("affinity") > 0, F.slice(left, 1, k)).otherwise(left)
+    scored = (spread.select("user_id", "as_of", "affinity", F.inline(best))
+              .withColumn("score", -F.col("affinity").cast("bigint") * F.col("loss")))
+    ranked = top_per_group(scored, ["user_id", "as_of"],
                            [F.col("score").desc(), F.col("product_id").asc()], k, "slot")
     return ranked.select("user_id", "as_of", "slot", "product_id", "score", "rule_id")

@@ -14,14 +14,15 @@ PURCHASE = "purchase"
 
 
 def cumulative_at_cutoffs(rows: DataFrame, time_col: str, cutoffs: Column,
-                          keys: Sequence[str], sums: dict[str, Column]) -> DataFrame:
+                          keys: Sequence[str], sums: dict[str, Column], spread: bool = True) -> DataFrame:
     """Sums over rows strictly before each cutoff, per key, for many cutoffs.
 
     Rows are first summed per key and *cutoff bucket* (how many cutoffs lie at
-    or before the row's time); each bucket then fans out to the cutoffs that
-    include it. The fan-out happens after the pre-aggregation, so its cost
-    grows with distinct keys, not with raw events. Output: ``as_of``, keys,
-    one column per entry of ``sums``.
+    or before the row's time). A running sum gives the totals, each of which
+    holds until the key's next bucket. So all shuffles grow with the sums that
+    change, and not with the number of cutoffs. Output: ``as_of``, keys, one
+    column per entry of ``sums``. Without ``spread``, ``as_of`` is the array of
+    the cutoffs at which the totals hold.
     """
     keys = list(keys)
     n = F.size(cutoffs)
@@ -29,9 +30,11 @@ def cumulative_at_cutoffs(rows: DataFrame, time_col: str, cutoffs: Column,
     pre = (rows.withColumn("_bucket", bucket)
            .filter(F.col("_bucket") < n)
            .groupBy(*keys, "_bucket").agg(*[expr.alias(name) for name, expr in sums.items()]))
-    spread = pre.withColumn("_j", F.explode(F.sequence(F.col("_bucket"), n - F.lit(1))))
-    spread = spread.withColumn("as_of", F.element_at(cutoffs, F.col("_j") + F.lit(1)))
-    return spread.groupBy("as_of", *keys).agg(*[F.sum(name).alias(name) for name in sums])
+    own = Window.partitionBy(*keys).orderBy("_bucket")
+    held = F.coalesce(F.lead("_bucket").over(own), n) - F.col("_bucket")
+    totals = pre.select("_bucket", held.alias("_held"), *keys, *[F.sum(name).over(own).alias(name) for name in sums])
+    as_of = F.slice(cutoffs, F.col("_bucket") + F.lit(1), F.col("_held"))
+    return totals.select((F.explode(as_of) if spread else as_of).alias("as_of"), *keys, *sums)
 
 
 def product_popularity(weighted_clicks: DataFrame) -> DataFrame:

@@ -55,11 +55,12 @@ class Signals:
                                      {"popularity": F.sum("weight").cast("bigint")})
 
     def affinity(self) -> DataFrame:
+        """Each shopper's weight per category; ``as_of`` holds all cutoffs with that weight."""
         clicks = self.weighted if self.users is None else self.weighted.join(self.users, "user_id", "left_semi")
         enriched = enrich_asof(clicks, self.history, fields=("category",))
         rows = enriched.filter(F.col("version").isNotNull())
         return cumulative_at_cutoffs(rows, "event_time", self.cutoffs, ["user_id", "category"],
-                                     {"affinity": F.sum("weight").cast("bigint")})
+                                     {"affinity": F.sum("weight").cast("bigint")}, spread=False)
 
     def live(self) -> DataFrame:
         return live_at_cutoffs(self.history, self.cutoffs).select(
@@ -75,6 +76,9 @@ class Signals:
                 .agg(F.min("event_time").alias("first_purchase")))
 
     def recommendations(self, k: int, pool: int) -> DataFrame:
+        # Popularity, affinity and purchases all read the clicks; decode and clean these once.
+        self.clicks = materialize(self.clicks.drop("event_id"))
+        self.weighted = weighted(self.clicks)
         offers = boosted_offers(self.pool(pool), self.rules)
         return rank_for_users(self.affinity(), offers, self.first_purchases(), k)
 

@@ -136,7 +136,7 @@ class LiveRecommendations:
         affinity = self.affinity.up_to(batch_id)
         acted = self.affinity.changes_of(batch_id).select("user_id").unionByName(fresh.select("user_id"))
         users = materialize(acted.unionByName(affinity.join(other, "category", "left_semi").select("user_id")).distinct())
-        ranked = rank_for_users(affinity.join(users, "user_id", "left_semi").withColumn("as_of", ts_lit(at)), offers,
+        ranked = rank_for_users(affinity.join(users, "user_id", "left_semi").withColumn("as_of", F.array(ts_lit(at))), offers,
                                 self.bought.up_to(batch_id), self.k)
         item = F.struct("slot", "product_id", "score", "rule_id")
         lists = ranked.groupBy("user_id").agg(F.sort_array(F.collect_list(item)).alias("items"))
