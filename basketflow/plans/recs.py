@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions.times import cutoffs_array, day_ends, parse_instant, ts_lit
@@ -142,22 +142,23 @@ def recommendation_churn(spark: SparkSession, tables_dir: str, first_day: str |
     last_day = last_day or param(spark, "last_day", LAST_DAY)
     cuts = day_ends(first_day, last_day)
     recs = daily_recommendation_backfill(spark, tables_dir, first_day, last_day)
-    lists = recs.groupBy("as_of", "user_id").agg(F.collect_set("product_id").alias("items"))
-    # Compare each list with the same user's list one cutoff later; both
-    # sides are keyed by (cutoff, user), so this is one equi full outer join.
-    shifted = lists.select((F.col("as_of") + F.expr("INTERVAL 1 DAY")).alias("as_of"),
-                           "user_id", F.col("items").alias("before"))
-    both = lists.join(shifted, ["as_of", "user_id"], "full_outer")
+    # The lists come by shopper, and so does all that follows: no list is shuffled.
+    lists = recs.groupBy("user_id", "as_of").agg(F.collect_set("product_id").alias("items"))
+    day, own = F.expr("INTERVAL 1 DAY"), Window.partitionBy("user_id").orderBy("as_of")
+    lists = lists.select("user_id", "as_of", "items", F.lag(F.struct("as_of", "items")).over(own).alias("before"),
+                         F.lead("as_of").over(own).alias("next"))
     empty = F.array().cast("array<bigint>")
-    now = F.coalesce("items", empty)
-    was = F.coalesce("before", empty)
+    was = F.when(F.col("before.as_of") + day == F.col("as_of"), F.col("before.items")).otherwise(empty)
+    change = lambda at, now, was: F.struct(at.alias("as_of"), F.sort_array(F.array_except(now, was)).alias("added"),
+                                           F.sort_array(F.array_except(was, now)).alias("removed"))
+    # A list without one on the next day is gone as a whole then.
+    ended = F.when(F.col("next").isNull() | (F.col("next") > F.col("as_of") + day), change(F.col("as_of") + day, empty, F.col("items")))
     last_cut = ts_lit(cuts[-1])
     first_cmp = ts_lit(parse_instant(cuts[0]) + timedelta(days=1))
-    return (both.filter((F.col("as_of") >= first_cmp) & (F.col("as_of") <= last_cut))
-            .select("as_of", "user_id",
-                    F.sort_array(F.array_except(now, was)).alias("added"),
-                    F.sort_array(F.array_except(was, now)).alias("removed"))
-            .filter((F.size("added") > 0) | (F.size("removed") > 0)))
+    return (lists.select("user_id", F.inline(F.array_compact(F.array(change(F.col("as_of"), F.col("items"), was), ended))))
+            .filter((F.col("as_of") >= first_cmp) & (F.col("as_of") <= last_cut))
+            .filter((F.size("added") > 0) | (F.size("removed") > 0))
+            .select("as_of", "user_id", "added", "removed"))
 
 
 def recommendation_hit_rate(spark: SparkSession, tables_dir: str, first_day: str | None = None,

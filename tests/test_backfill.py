@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketflow.functions.times import cutoffs_array
 from basketflow.operators.recommend import rank_for_users
 from basketflow.operators.signals import cumulative_at_cutoffs
+from basketflow.plans import recs
 
 DAYS = [datetime(2026, 3, day) for day in (2, 3, 4)]
 
@@ -42,3 +43,20 @@ def test_candidates_are_not_shuffled_by_cutoff(spark):
         lists.setdefault(row["as_of"].day, []).append((row["product_id"], row["score"], row["rule_id"]))
     assert lists == {2: [(12, 600, 7), (11, 500, None), (13, 500, None)], 3: [(12, 1800, 7), (11, 1500, None), (13, 1500, None)],
                      4: [(11, 1500, None), (13, 1500, None), (22, -100, None)]}
+
+
+def test_churn_compares_lists_without_shuffling_them(spark, small_dir):
+    days = "2026-03-05", "2026-03-09"
+    lists = {}
+    for row in recs.daily_recommendation_backfill(spark, small_dir, *days).collect():
+        lists.setdefault((row["as_of"], row["user_id"]), set()).add(row["product_id"])
+    day, want = timedelta(days=1), {}
+    ends = {as_of for as_of, _ in lists}
+    for as_of in sorted(ends)[1:]:
+        for user in {user for _, user in lists}:
+            now, was = lists.get((as_of, user), set()), lists.get((as_of - day, user), set())
+            if now != was:
+                want[as_of, user] = sorted(now - was), sorted(was - now)
+    churn = recs.recommendation_churn(spark, small_dir, *days)
+    assert not any({"as_of", "user_id"} <= keys for keys in shuffle_keys(churn))
+    assert {(row["as_of"], row["user_id"]): (row["added"], row["removed"]) for row in churn.collect()} == want != {}
