@@ -63,11 +63,12 @@ def stream_dedupe_clicks(spark: SparkSession, tables_dir: str, root: str | None
     return jobs.dedupe_stream(spark, tables_dir, root, CLICK_GLOB).select(*DEDUPED_COLUMNS)
 
 
-def stream_late_events(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_late_events(spark: SparkSession, tables_dir: str, root: str | None = None,
+                       max_files: int | None = jobs.FILES_PER_BATCH) -> DataFrame:
     """Late clicks flagged as they land, appended to an audit table."""
     root = root or job_dir(spark, "stream_late_events", tables_dir)
     delay = param(spark, "late_delay_seconds", LATE_DELAY_SECONDS)
-    return jobs.late_event_stream(spark, tables_dir, root, CLICK_GLOB, delay_seconds=delay).select(
+    return jobs.late_event_stream(spark, tables_dir, root, CLICK_GLOB, max_files, delay_seconds=delay).select(
         "event_id", "batch_id", "event_time", "mark", "lateness_seconds")
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import compare
-from basketflow.plans import catalog, clickstream, inputs, recs
+from basketflow.plans import catalog, clickstream, inputs, recs, streams
 from basketflow.sources.topics import ENVELOPE_COLUMNS, ENVELOPE_DDL, read_topic
 from basketflow.streaming import jobs
 from basketflow.streaming.landing import ClickLanding
@@ -111,6 +111,19 @@ def test_late_stream_equals_batch(spark, small_dir, scratch, newest_first):
                                     compare.spark_rows(batch)) == ""
 
 
+def batches_run(checkpoint):
+    return len([name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()])
+
+
+def test_late_clicks_of_a_table_of_many_files_are_judged_once(spark, small_dir, scratch):
+    """Files that each reach over the whole time would have all earlier clicks judged again."""
+    records = read_topic(spark, small_dir, "clickstream")
+    records.repartition(4, "record_offset").write.parquet(f"{scratch}/in/click_records.parquet")
+    live = streams.stream_late_events(spark, f"{scratch}/in", f"{scratch}/late")
+    batch = clickstream.flag_late(inputs.clicks(spark, small_dir), 3600)
+    assert compare.first_difference(compare.spark_rows(live.select(*batch.columns)), compare.spark_rows(batch)) == ""
+    assert batches_run(f"{scratch}/late/checkpoint") == 1
+
 def heartbeat(spark, records, folder):
     """Write one made-up valid click three days after the data, to close every window."""
     import json
