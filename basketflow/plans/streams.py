@@ -84,12 +84,13 @@ def catalog_merge_current(spark: SparkSession, tables_dir: str, root: str | None
     return jobs.catalog_stream(spark, tables_dir, root, PRODUCT_GLOB)
 
 
-def streaming_recommendations(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def streaming_recommendations(spark: SparkSession, tables_dir: str, root: str | None = None,
+                              max_files: int | None = jobs.FILES_PER_BATCH) -> DataFrame:
     """Lists refreshed for the shoppers each click micro-batch touches."""
     root = root or job_dir(spark, "streaming_recommendations", tables_dir)
     return jobs.recommendation_stream(
         spark, tables_dir, root, inputs.product_changes(spark, tables_dir),
-        inputs.promo_changes(spark, tables_dir), CLICK_GLOB,
+        inputs.promo_changes(spark, tables_dir), CLICK_GLOB, max_files,
         k=param(spark, "k", K), pool=param(spark, "pool", POOL))
 
 

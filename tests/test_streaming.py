@@ -124,6 +124,18 @@ def test_late_clicks_of_a_table_of_many_files_are_judged_once(spark, small_dir,
     assert compare.first_difference(compare.spark_rows(live.select(*batch.columns)), compare.spark_rows(batch)) == ""
     assert batches_run(f"{scratch}/late/checkpoint") == 1
 
+
+def test_waiting_files_refresh_the_lists_together(spark, small_dir, scratch):
+    for table, topic in (("click_records", "clickstream"), ("product_records", "product-change"), ("promo_records", "promo-rule")):
+        read_topic(spark, small_dir, topic).repartition(3, "record_offset").write.parquet(f"{scratch}/in/{table}.parquet")
+    lists = streams.streaming_recommendations(spark, f"{scratch}/in", f"{scratch}/live")
+    live = lists.select("user_id", "as_of", F.inline("items"))
+    newest = lists.select(F.max("as_of")).first()[0]
+    whole = recs.Signals(spark, small_dir, [newest]).recommendations(3, 10).select(*live.columns)
+    assert live.count() > 0
+    assert compare.first_difference(compare.spark_rows(live), compare.spark_rows(whole)) == ""
+    assert batches_run(f"{scratch}/live/checkpoint") == 1
+
 def heartbeat(spark, records, folder):
     """Write one made-up valid click three days after the data, to close every window."""
     import json
