@@ -43,12 +43,13 @@ def ingest_promo_rules(spark: SparkSession, tables_dir: str, root: str | None =
     return jobs.changelog_ingest(spark, tables_dir, root, PROMO_RULE, PROMO_GLOB)
 
 
-def stream_reject_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_reject_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None,
+                             max_files: int | None = jobs.FILES_PER_BATCH) -> DataFrame:
     """Validate all three topics live into one quarantine table."""
     root = root or job_dir(spark, "stream_reject_quarantine", tables_dir)
     sources = {CLICKSTREAM: (tables_dir, CLICK_GLOB), PRODUCT_CHANGE: (tables_dir, PRODUCT_GLOB),
                PROMO_RULE: (tables_dir, PROMO_GLOB)}
-    return jobs.reject_quarantine(spark, sources, root)
+    return jobs.reject_quarantine(spark, sources, root, max_files)
 
 
 def stream_user_state(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -136,6 +136,15 @@ def test_waiting_files_refresh_the_lists_together(spark, small_dir, scratch):
     assert compare.first_difference(compare.spark_rows(live), compare.spark_rows(whole)) == ""
     assert batches_run(f"{scratch}/live/checkpoint") == 1
 
+
+def test_waiting_files_are_validated_together(spark, small_dir, scratch):
+    for table, topic in (("click_records", "clickstream"), ("product_records", "product-change"), ("promo_records", "promo-rule")):
+        read_topic(spark, small_dir, topic).repartition(3, "record_offset").write.parquet(f"{scratch}/in/{table}.parquet")
+    rejects = streams.stream_reject_quarantine(spark, f"{scratch}/in", f"{scratch}/rejects")
+    bad = inputs.decoded_topic(spark, small_dir, "clickstream").filter(F.col("reason").isNotNull()).count()
+    assert rejects.filter("topic = 'clickstream'").count() == bad > 0
+    assert batches_run(f"{scratch}/rejects/checkpoint/clickstream") == 1
+
 def heartbeat(spark, records, folder):
     """Write one made-up valid click three days after the data, to close every window."""
     import json
