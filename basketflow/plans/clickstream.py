@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -294,11 +296,17 @@ def trending_products(spark: SparkSession, tables_dir: str, top: int = 20) -> Da
 
 
 def approx_product_reach(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per day and product: exact events and HyperLogLog++ distinct shoppers."""
+    """Per day and product: exact events and approximate distinct shoppers.
+
+    Shoppers are counted in HyperLogLog sketches with about ``rsd`` relative
+    error. A sketch is a short list while a product has few shoppers, as most
+    have on most days, so a task's memory doesn't grow with the catalog.
+    """
     c = inputs.clicks(spark, tables_dir).filter(F.col("product_id").isNotNull())
+    buckets = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
     return (c.groupBy(F.to_date("event_time").alias("day"), "product_id")
             .agg(F.count(F.lit(1)).alias("events"),
-                 F.approx_count_distinct("user_id", rsd).alias("approx_users")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(buckets))).alias("approx_users")))
 
 
 def newest_per_batch(clicks: DataFrame) -> DataFrame:
