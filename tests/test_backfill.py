@@ -60,3 +60,8 @@ def test_churn_compares_lists_without_shuffling_them(spark, small_dir):
     churn = recs.recommendation_churn(spark, small_dir, *days)
     assert not any({"as_of", "user_id"} <= keys for keys in shuffle_keys(churn))
     assert {(row["as_of"], row["user_id"]): (row["added"], row["removed"]) for row in churn.collect()} == want != {}
+
+
+def test_hit_rate_only_shuffles_finished_lists(spark, small_dir):
+    keys = shuffle_keys(recs.recommendation_hit_rate(spark, small_dir, "2026-03-05", "2026-03-09"))
+    assert all("product_id" in each for each in keys if {"as_of", "user_id"} <= each)
