@@ -3,7 +3,8 @@
 Implicit-feedback matrix factorisation gives each shopper and product a short
 vector; a shopper's score for a product is the inner product of the two. The
 best products are searched exactly, in blocks of shoppers against blocks of
-products.
+products. No score exceeds the product of the two lengths, so most shoppers only
+meet the products with the longer vectors.
 """
 
 from __future__ import annotations
@@ -22,8 +23,11 @@ RANK = 8
 ROUNDS = 8
 REGULARISATION = 0.45
 SEED = 7
-USERS_PER_BLOCK = 20_000
-PRODUCTS_PER_BLOCK = 20_000
+USERS_PER_BLOCK = 100_000
+PRODUCTS_PER_BLOCK = 100_000
+# Smaller tables are cut into this many blocks too, for as many tasks.
+FEWEST_BLOCKS = 8
+SCORES_AT_ONCE = 10_000_000
 
 
 def numbered(ids: DataFrame, name: str) -> DataFrame:
@@ -56,46 +60,83 @@ def learn_tastes(weights: DataFrame, rank: int = RANK, rounds: int = ROUNDS, con
     return named(model.userFactors, users, "user_id"), named(model.itemFactors, products, "product_id")
 
 
+def _blocks(rows: int, most: int) -> int:
+    return max(1, -(-rows // most), min(FEWEST_BLOCKS, rows // 1000))
+
+
 def best_products(users: DataFrame, products: DataFrame, bought: DataFrame, k: int, users_per_block: int = USERS_PER_BLOCK,
                   products_per_block: int = PRODUCTS_PER_BLOCK) -> DataFrame:
     """Each user's ``k`` products of highest score that they haven't bought: ``user_id, slot, product_id, score``.
 
-    ``bought`` holds distinct ``user_id, product_id`` pairs. Every block of
-    users meets every block of products in one task, with the purchases that
-    belong to both. Ties go to the smaller product.
+    ``bought`` holds distinct ``user_id, product_id`` pairs. Products are cut
+    into blocks by the length of their vectors. All users meet the block with
+    the longest, and then only the blocks where a product can be long enough to
+    reach the ``k``-th score found there. Ties go to the smaller product.
     """
-    user_blocks, product_blocks = (max(1, -(-rows.count() // size)) for rows, size in ((users, users_per_block), (products, products_per_block)))
-    block = lambda name, blocks: F.pmod(F.xxhash64(name), F.lit(blocks)).cast("int")
-    each = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left = (users.select("user_id", F.lit(None).cast("long").alias("product_id"), "features", block("user_id", user_blocks).alias("ub"))
-            .withColumn("pb", each(product_blocks))
-            .unionByName(bought.select("user_id", "product_id", F.lit(None).cast("array<float>").alias("features"),
-                                       block("user_id", user_blocks).alias("ub"), block("product_id", product_blocks).alias("pb"))))
-    right = products.select("product_id", "features", block("product_id", product_blocks).alias("pb")).withColumn("ub", each(user_blocks))
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    users, products = (materialize(rows.withColumn("_length", length)) for rows in (users, products))
+    user_blocks, product_blocks = _blocks(users.count(), users_per_block), _blocks(products.count(), products_per_block)
+    shares = [1 - i / product_blocks for i in range(1, product_blocks)]
+    # Longest vector of every block but the first.
+    limits = products.select(F.percentile_approx("_length", shares, 10_000)).first()[0] if shares else []
+    longest = F.array(*map(F.lit, limits or [])).cast("array<double>")
+    users = users.withColumn("ub", F.pmod(F.xxhash64("user_id"), F.lit(user_blocks)).cast("int"))
+    products = products.withColumn("pb", F.size(F.filter(longest, lambda limit: limit >= F.col("_length"))))
+    bought = bought.join(products.select("product_id", "pb"), "product_id").join(users.select("user_id", "ub"), "user_id")
+
+    first = _best_in_blocks(users.withColumns({"pb": F.lit(0), "least": F.lit(None).cast("double")}), products.filter("pb = 0"),
+                            bought.filter("pb = 0"), k, user_blocks)
+    if not limits:
+        return first
+    first = materialize(first)
+    # The margin covers the rounding of scores.
+    reached = lambda block: F.col("least").isNull() | (F.element_at(longest, block) * F.col("_length") * 1.0001 >= F.col("least"))
+    others = (users.join(first.filter(F.col("slot") == k).select("user_id", F.col("score").alias("least")), "user_id", "left")
+              .withColumn("pb", F.explode(F.filter(F.sequence(F.lit(1), F.lit(len(limits))), reached))))
+    found = _best_in_blocks(others, products.filter("pb > 0"), bought.filter("pb > 0"), k, user_blocks)
+    return _ranked(first.drop("slot").unionByName(found.drop("slot")), k)
+
+
+def _ranked(scores: DataFrame, k: int) -> DataFrame:
+    return top_per_group(scores, ["user_id"], [F.col("score").desc(), F.col("product_id").asc()], k, "slot").select(
+        "user_id", "slot", "product_id", "score")
+
+
+def _best_in_blocks(users: DataFrame, products: DataFrame, bought: DataFrame, k: int, user_blocks: int) -> DataFrame:
+    """The best products of each user in the blocks ``pb`` given with the user, with a score of ``least`` or more."""
+    left = users.select("user_id", F.lit(None).cast("long").alias("product_id"), "features", "least", "ub", "pb").unionByName(
+        bought.select("user_id", "product_id", "ub", "pb"), allowMissingColumns=True)
+    right = products.select("product_id", "features", "pb", F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1))).alias("ub"))
     schema = pa.schema([("user_id", pa.int64()), ("product_id", pa.int64()), ("score", pa.float64())])
+    lowest = np.finfo(np.float32).min
 
     def score(shoppers: pa.Table, offered: pa.Table) -> pa.Table:
         known = pc.is_valid(shoppers["features"])
         bought_, shoppers = shoppers.filter(pc.invert(known)), shoppers.filter(known).sort_by("user_id")
         if not len(shoppers) or not len(offered):
             return schema.empty_table()
+        bought_ = bought_.filter(pc.is_in(bought_["user_id"], shoppers["user_id"].combine_chunks()))
         offered = offered.sort_by("product_id")
         ids, items = shoppers["user_id"].to_numpy(), offered["product_id"].to_numpy()
-        vectors, factors = (np.array(table["features"].to_pylist(), np.float32) for table in (shoppers, offered))
+        vectors, factors = (pc.list_flatten(table["features"]).to_numpy().reshape(len(table), -1) for table in (shoppers, offered))
+        enough = pc.fill_null(shoppers["least"], float(lowest)).to_numpy().astype(np.float32)
         row, column = (np.searchsorted(own, bought_[name].to_numpy()) for own, name in ((ids, "user_id"), (items, "product_id")))
         order = np.argsort(row, kind="stable")
         row, column = row[order], column[order]
-        found = []
-        for start in range(0, len(ids), 512):
-            scores = vectors[start:start + 512] @ factors.T
+        found, step = [], max(1, SCORES_AT_ONCE // len(items))
+        for start in range(0, len(ids), step):
+            scores = vectors[start:start + step] @ factors.T
             own = slice(*np.searchsorted(row, [start, start + len(scores)]))
             scores[row[own] - start, column[own]] = -np.inf
-            # Products are in order, so a stable sort lets the smaller one win a tie.
-            least = -np.partition(-scores, min(k, len(items)) - 1, axis=1)[:, min(k, len(items)) - 1, None]
-            at, item = np.nonzero((scores >= least) & (scores > -np.inf))
+            good = scores >= enough[start:start + step, None]
+            # Of more than k, only the best and those equal to the last of them can enter the list.
+            many = np.flatnonzero(np.count_nonzero(good, axis=1) > k)
+            for some in np.array_split(many, len(many) // 512 + 1):
+                best = -np.partition(-scores[some], k - 1, axis=1)[:, k - 1, None]
+                good[some] = scores[some] >= np.maximum(best, lowest)
+            at, item = np.nonzero(good)
             found.append((ids[start + at], items[item], scores[at, item].astype(np.float64)))
         return pa.table([np.concatenate(x) for x in zip(*found)], schema=schema)
 
     best = left.groupBy("ub", "pb").cogroup(right.groupBy("ub", "pb")).applyInArrow(score, "user_id long, product_id long, score double")
-    return top_per_group(best, ["user_id"], [F.col("score").desc(), F.col("product_id").asc()], k, "slot").select(
-        "user_id", "slot", "product_id", "score")
+    return _ranked(best, k)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import compare
 from basketflow.operators.erasure import without_owners
-from basketflow.operators.taste import best_products
+from basketflow.operators.taste import _best_in_blocks, best_products
 from basketflow.plans import catalog, clickstream, inputs, recs, shoppers
 from basketflow.sources.topics import ENVELOPE_DDL, read_topic
 from basketflow.streaming import jobs
@@ -137,6 +137,14 @@ def test_best_products_in_small_blocks(spark):
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_blocks_give_no_score_below_the_one_to_reach(spark):
+    # Vectors made up for the test: products 1, 2, 3 score 1, 2, 3.
+    users = spark.createDataFrame([(7, [1.0], 2.0, 0, 1)], "user_id long, features array<float>, least double, ub int, pb int")
+    products = spark.createDataFrame([(i, [float(i)], 1) for i in (1, 2, 3)], "product_id long, features array<float>, pb int")
+    bought = spark.createDataFrame([(7, 3, 0, 1), (8, 2, 0, 1)], "user_id long, product_id long, ub int, pb int")
+    assert [tuple(r) for r in _best_in_blocks(users, products, bought, 3, 1).collect()] == [(7, 1, 2, 2.0)]
+
+
 def test_records_of_erased_shoppers(spark):
     # Records made up for the test.
     values = [b'{"user_id": 11, "a": 1}', b'{"user_id": "11"}', b'{"user_id": 111}', b'{"user_id": 1', b'[1]', b'{"user_id": null}', b'{}', b"", None,
