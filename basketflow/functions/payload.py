@@ -99,10 +99,6 @@ PROMO_PAYLOAD = PayloadSpec(
 PAYLOADS = {spec.topic: spec for spec in (CLICK_PAYLOAD, PRODUCT_PAYLOAD, PROMO_PAYLOAD)}
 
 
-def _path(name: str) -> str:
-    return "$." + name
-
-
 def _kind_ok(kind: Column, json_kind: str) -> Column:
     """True when a field's variant kind fits the declared kind (null and absent fit)."""
     allowed, _ = _KINDS[json_kind]
@@ -114,21 +110,20 @@ def _kind_ok(kind: Column, json_kind: str) -> Column:
     return ok
 
 
-def _typed(json_col: str, name: str, json_kind: str, spec: PayloadSpec) -> Column:
+def _typed(name: str, json_kind: str, spec: PayloadSpec) -> Column:
     if json_kind == "object":
-        subfields = spec.objects.get(name, ())
-        present = F.expr(f"try_variant_get({json_col}, '{_path(name)}', 'variant')")
-        is_obj = F.expr(f"schema_of_variant(try_variant_get({json_col}, '{_path(name)}', 'variant'))"
-                        ).startswith("OBJECT")
-        inner = F.struct(*[
-            F.expr(f"try_variant_get({json_col}, '{_path(name)}.{sub}', 'string')").alias(sub)
-            for sub in subfields])
-        return F.when(present.isNotNull() & is_obj, inner)
+        is_obj = F.expr(f"schema_of_variant(_fields.{name})").startswith("OBJECT")
+        inner = F.struct(*[F.expr(f"try_variant_get(_fields.{name}, '$.{sub}', 'string')").alias(sub)
+                           for sub in spec.objects.get(name, ())])
+        return F.when(is_obj, inner)
     _, spark_type = _KINDS[json_kind]
     if json_kind == "timestamp":
-        text = F.expr(f"try_variant_get({json_col}, '{_path(name)}', 'string')")
-        return F.try_to_timestamp(text, F.lit(ISO_ZONED))
-    return F.expr(f"try_variant_get({json_col}, '{_path(name)}', '{spark_type}')")
+        return F.try_to_timestamp(_as(name, "string"), F.lit(ISO_ZONED))
+    return _as(name, spark_type)
+
+
+def _as(name: str, spark_type: str) -> Column:
+    return F.expr(f"try_variant_get(_fields.{name}, '$', '{spark_type}')")
 
 
 def decode(records: DataFrame, spec: PayloadSpec, keep_json: bool = False) -> DataFrame:
@@ -138,22 +133,23 @@ def decode(records: DataFrame, spec: PayloadSpec, keep_json: bool = False) -> Da
     record is valid) and ``reason`` (null for valid records). Valid rows and
     rejects are then a filter on ``reason``.
 
-    The JSON text is parsed once; each field's kind and typed value are then
-    computed once in their own projection, so the checks that follow only
-    compare columns.
+    The JSON text is parsed once and its object taken apart once; each field's
+    kind and typed value are then computed once in their own projection, so the
+    checks that follow only compare columns.
     """
     text = F.when(F.expr("is_valid_utf8(record_value)"), F.col("record_value").cast("string"))
     staged = records.withColumn("_text", text).withColumn("_json", F.expr("try_parse_json(_text)"))
+    fields = ", ".join(f"{name}: variant" for name in spec.names)
+    staged = staged.withColumn("_fields", F.expr(f"try_variant_get(_json, '$', 'struct<{fields}>')"))
 
     probes = []
     for name, json_kind in spec.fields:
-        probes.append(F.expr(f"schema_of_variant(try_variant_get(_json, '{_path(name)}', 'variant'))")
-                      .alias(f"_k_{name}"))
-        probes.append(_typed("_json", name, json_kind, spec).alias(f"_v_{name}"))
+        probes.append(F.expr(f"schema_of_variant(_fields.{name})").alias(f"_k_{name}"))
+        probes.append(_typed(name, json_kind, spec).alias(f"_v_{name}"))
         if json_kind == "timestamp":
-            probes.append(F.expr(f"try_variant_get(_json, '{_path(name)}', 'string')").alias(f"_r_{name}"))
+            probes.append(_as(name, "string").alias(f"_r_{name}"))
         if json_kind == "int32":
-            probes.append(F.expr(f"try_variant_get(_json, '{_path(name)}', 'bigint')").alias(f"_r_{name}"))
+            probes.append(_as(name, "bigint").alias(f"_r_{name}"))
     staged = staged.select("*", *probes)
 
     bad = F.lit(False)
@@ -170,12 +166,14 @@ def decode(records: DataFrame, spec: PayloadSpec, keep_json: bool = False) -> Da
     for name in spec.required:
         missing = missing | F.col(f"_v_{name}").isNull()
 
+    # Nearly every text begins and ends with its braces; only others need a pattern.
+    braces = F.col("_text").startswith("{") & F.col("_text").endswith("}")
     value = F.col("record_value")
     reason = (F.when(value.isNull() | (F.octet_length(value) == 0), F.lit(EMPTY))
               .when(F.col("_text").isNull(), F.lit(MALFORMED))
-              .when(F.col("_text").rlike(r"^\s*$"), F.lit(EMPTY))
-              .when(F.col("_json").isNull() | ~F.col("_text").rlike(r"^\s*\{")
-                    | ~F.col("_text").rlike(r"\}\s*$"), F.lit(MALFORMED))
+              .when(~braces & F.col("_text").rlike(r"^\s*$"), F.lit(EMPTY))
+              .when(F.col("_json").isNull() | ~(braces | (F.col("_text").rlike(r"^\s*\{")
+                                                          & F.col("_text").rlike(r"\}\s*$"))), F.lit(MALFORMED))
               .when(bad, F.lit(MALFORMED))
               .when(missing, F.lit(MISSING_FIELD)))
 

@@ -5,6 +5,7 @@ broken ones.
 """
 
 import json
+import re
 
 from pyspark.sql import functions as F
 
@@ -71,3 +72,9 @@ def test_decode_keeps_every_record(spark):
     out = decode(envelope(spark, values), CLICK_PAYLOAD)
     assert out.count() == len(values)
     assert out.filter(F.col("reason").isNull()).count() == 5
+
+
+def test_an_object_is_taken_apart_once(spark, capsys):
+    decode(envelope(spark, [click(1, 7, T0)]), CLICK_PAYLOAD).explain("extended")
+    analysed = capsys.readouterr().out.split("== Optimized")[0].split("== Analyzed")[1]
+    assert len(re.findall(r"try_variant_get\(_json", analysed)) == 1
