@@ -79,6 +79,9 @@ class Signals:
         # Popularity, affinity and purchases all read the clicks; decode and clean these once.
         self.clicks = materialize(self.clicks.drop("event_id"))
         self.weighted = weighted(self.clicks)
+        # Pools and affinity both read the catalog's history.
+        self.history = materialize(self.history.select("product_id", "version", "op", "valid_from", "valid_to",
+                                                       "category", "price_cents", "in_stock"))
         offers = boosted_offers(self.pool(pool), self.rules)
         return rank_for_users(self.affinity(), offers, self.first_purchases(), k)
 

@@ -65,3 +65,9 @@ def test_churn_compares_lists_without_shuffling_them(spark, small_dir):
 def test_hit_rate_only_shuffles_finished_lists(spark, small_dir):
     keys = shuffle_keys(recs.recommendation_hit_rate(spark, small_dir, "2026-03-05", "2026-03-09"))
     assert all("product_id" in each for each in keys if {"as_of", "user_id"} <= each)
+
+
+def test_catalog_history_is_worked_out_once(spark, small_dir):
+    signals = recs.Signals(spark, small_dir, ["2026-03-09T00:00:00Z"])
+    signals.recommendations(3, 10)
+    assert signals.history.inputFiles() == []
