@@ -124,16 +124,17 @@ def recommend(spark: SparkSession, tables_dir: str, as_of: str | None = None, k:
 
 def daily_recommendation_backfill(spark: SparkSession, tables_dir: str, first_day: str | None = None,
                                   last_day: str | None = None, k: int | None = None,
-                                  pool: int | None = None) -> DataFrame:
+                                  pool: int | None = None, signals: Signals | None = None) -> DataFrame:
     """Recommendations as of the end of every day of the period, in one plan.
 
     Cutoffs are the day ends from ``first_day + 1`` through ``last_day + 1``
     (default 2026-03-02 .. 2026-03-31 00:00 UTC). Every signal is summed once
-    per cutoff bucket, not recomputed per cutoff.
+    per cutoff bucket, not recomputed per cutoff. ``signals`` are those of the
+    same cutoffs, for callers that go on with the cleaned clicks.
     """
     first_day = first_day or param(spark, "first_day", FIRST_DAY)
     last_day = last_day or param(spark, "last_day", LAST_DAY)
-    sig = Signals(spark, tables_dir, day_ends(first_day, last_day))
+    sig = signals or Signals(spark, tables_dir, day_ends(first_day, last_day))
     recs = sig.recommendations(k or param(spark, "k", K), pool or param(spark, "pool", POOL))
     return recs.select("as_of", "user_id", "slot", "product_id", "score", "rule_id")
 
@@ -176,9 +177,13 @@ def recommendation_hit_rate(spark: SparkSession, tables_dir: str, first_day: str
 
     Engagements are first reduced to one row per (day, shopper, product), so
     the join back to the recommendations is an equi-join of two aggregates.
+    Both sides read the same cleaned clicks.
     """
-    recs = daily_recommendation_backfill(spark, tables_dir, first_day, last_day)
-    engaged = (weighted(inputs.clicks(spark, tables_dir)).filter(F.col("product_id").isNotNull())
+    first_day = first_day or param(spark, "first_day", FIRST_DAY)
+    last_day = last_day or param(spark, "last_day", LAST_DAY)
+    sig = Signals(spark, tables_dir, day_ends(first_day, last_day))
+    recs = daily_recommendation_backfill(spark, tables_dir, first_day, last_day, signals=sig)
+    engaged = (sig.weighted.filter(F.col("product_id").isNotNull())
                .groupBy(F.date_trunc("day", "event_time").alias("as_of"), "user_id", "product_id")
                .agg(F.max(F.col("action") == F.lit("purchase")).alias("_bought")))
     scored = recs.join(engaged, ["as_of", "user_id", "product_id"], "left")

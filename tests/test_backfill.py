@@ -63,7 +63,9 @@ def test_churn_compares_lists_without_shuffling_them(spark, small_dir):
 
 
 def test_hit_rate_only_shuffles_finished_lists(spark, small_dir):
-    keys = shuffle_keys(recs.recommendation_hit_rate(spark, small_dir, "2026-03-05", "2026-03-09"))
+    rates = recs.recommendation_hit_rate(spark, small_dir, "2026-03-05", "2026-03-09")
+    assert rates.inputFiles() == []  # the clicks were cleaned for the lists already
+    keys = shuffle_keys(rates)
     assert all("product_id" in each for each in keys if {"as_of", "user_id"} <= each)
 
 
