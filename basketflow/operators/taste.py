@@ -27,6 +27,8 @@ USERS_PER_BLOCK = 100_000
 PRODUCTS_PER_BLOCK = 100_000
 # Smaller tables are cut into this many blocks too, for as many tasks.
 FEWEST_BLOCKS = 8
+# Products with the longest vectors that every shopper meets first.
+MET_FIRST = 2_000
 SCORES_AT_ONCE = 10_000_000
 
 
@@ -75,8 +77,11 @@ def best_products(users: DataFrame, products: DataFrame, bought: DataFrame, k: i
     """
     length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     users, products = (materialize(rows.withColumn("_length", length)) for rows in (users, products))
-    user_blocks, product_blocks = _blocks(users.count(), users_per_block), _blocks(products.count(), products_per_block)
+    offered = products.count()
+    user_blocks, product_blocks = _blocks(users.count(), users_per_block), _blocks(offered, products_per_block)
     shares = [1 - i / product_blocks for i in range(1, product_blocks)]
+    if offered > MET_FIRST * product_blocks:
+        shares = [1 - MET_FIRST / offered, *shares]
     # Longest vector of every block but the first.
     limits = products.select(F.percentile_approx("_length", shares, 10_000)).first()[0] if shares else []
     longest = F.array(*map(F.lit, limits or [])).cast("array<double>")
