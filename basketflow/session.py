@@ -136,3 +136,10 @@ def has_files(spark: SparkSession, pattern: str) -> bool:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = fs.globStatus(hpath)
     return found is not None and len(found) > 0
+
+
+def folder_names(spark: SparkSession, pattern: str) -> set[str]:
+    """The different last names of the paths that match a Hadoop glob pattern."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {found.getPath().getName() for found in fs.globStatus(hpath) or []}

@@ -1,8 +1,8 @@
 """Landing of topic records into typed tables, with quarantine and idempotent batches.
 
-Each micro-batch is decoded once (persisted for the batch only), its rejects
-go to the quarantine table and its valid rows, deduplicated, to the landed
-table. Output folders carry the batch ID (``ingest_batch``) as a partition,
+Each micro-batch is decoded once (what is landed of it is persisted for the
+batch only), its rejects go to the quarantine table and its valid rows,
+deduplicated, to the landed table. Output folders carry the batch ID (``ingest_batch``) as a partition,
 and each batch overwrites only its own partitions, so a replayed batch
 changes nothing.
 """
@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.functions.payload import CLICK_PAYLOAD, PayloadSpec, decode
-from basketflow.operators.clicks import dedupe_events, land_clicks
+from basketflow.operators.clicks import BASE_PAYLOAD, POSITION, dedupe_events, land_clicks
 from basketflow.operators.dedupe import ARRIVAL_ORDER, first_copy
-from basketflow.operators.validate import reject_rows, valid_rows
-from basketflow.session import path_exists
+from basketflow.operators.validate import REJECT_COLUMNS, reject_rows, valid_rows
+from basketflow.session import folder_names, path_exists
 from basketflow.sources.topics import ENVELOPE_DDL
 
 BATCH = "ingest_batch"
@@ -59,12 +59,18 @@ class Landing:
         cols = list(dict.fromkeys(self.columns + self.keys + list(ARRIVAL_ORDER)))
         return first_copy(valid.select(*cols), self.keys)
 
+    def decoded(self, batch: DataFrame) -> DataFrame:
+        """What is landed of a batch's decoded records; only rejects keep their raw bytes."""
+        cols = dict.fromkeys(self.columns + self.keys + list(ARRIVAL_ORDER) + REJECT_COLUMNS)
+        raw = F.when(F.col("reason").isNotNull(), F.col("record_value"))
+        return decode(batch, self.spec).withColumn("record_value", raw).select(*cols)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.land(batch, batch_id)
 
     def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Land one micro-batch and return the rows it added."""
-        decoded = decode(batch, self.spec).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = self.decoded(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(reject_rows(decoded, self.topic_label), self.quarantine, batch_id)
             write_batch(self.shape(valid_rows(decoded)), self.table, batch_id, self.partition_by)
@@ -83,16 +89,20 @@ class Landing:
     def read(self, up_to: int | None = None) -> DataFrame:
         """The landed table: the first copy of each record, of batches up to ``up_to`` if given."""
         rows = self.landed()
+        batches = {int(name.partition("=")[2]) for name in folder_names(
+            self.spark, "/".join([self.table, *["*"] * len(self.partition_by), f"{BATCH}=*"]))}
         if up_to is not None:
             rows = rows.filter(F.col(BATCH) <= F.lit(int(up_to)))
-        return first_copy(rows.drop(BATCH), self.keys)
+            batches = {batch for batch in batches if batch <= up_to}
+        # A single batch holds no key twice.
+        return first_copy(rows.drop(BATCH), self.keys) if len(batches) > 1 else rows.drop(BATCH)
 
 
 class ClickLanding(Landing):
     """Clicks by ``event_id``, partitioned by ``event_date``; actions stay as sent."""
 
     def __init__(self, spark: SparkSession, table: str, quarantine: str, topic_label: str | None = None):
-        super().__init__(spark, CLICK_PAYLOAD, table, quarantine, ["event_id"], [],
+        super().__init__(spark, CLICK_PAYLOAD, table, quarantine, ["event_id"], [*BASE_PAYLOAD, *POSITION],
                          ["event_date"], topic_label)
 
     def shape(self, valid: DataFrame) -> DataFrame:
