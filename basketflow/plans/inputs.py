@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketflow.functions.actions import normalize_action
 from basketflow.functions.payload import CLICK_PAYLOAD, PRODUCT_PAYLOAD, PROMO_PAYLOAD, decode
 from basketflow.operators.clicks import dedupe_events, land_clicks
-from basketflow.operators.dedupe import first_copy
+from basketflow.operators.dedupe import ARRIVAL_ORDER, first_copy
 from basketflow.operators.validate import valid_rows
 from basketflow.session import configure
 from basketflow.sources.topics import (CLICKSTREAM, PRODUCT_CHANGE, PROMO_RULE, read_table,
                                        read_topic)
 
+ENGAGEMENT_COLUMNS = ["event_id", "event_time", "user_id", "product_id", "action"]
 PRODUCT_CHANGE_COLUMNS = ["product_id", "version", "change_time", "op", "category", "brand",
                           "title", "price_cents", "currency", "in_stock", "attrs", "record_time"]
 PROMO_CHANGE_COLUMNS = ["rule_id", "version", "change_time", "op", "category",
@@ -42,11 +46,17 @@ def clicks(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) ->
     return land_clicks(click_events(spark, tables_dir, extra))
 
 
-def product_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def engagements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clicks with the columns that signals are made of; no others are cast or shuffled."""
+    valid = valid_click_records(spark, tables_dir).select(*ENGAGEMENT_COLUMNS, *ARRIVAL_ORDER)
+    return first_copy(valid, ["event_id"]).select(*ENGAGEMENT_COLUMNS).withColumn("action", normalize_action(F.col("action")))
+
+
+def product_changes(spark: SparkSession, tables_dir: str, columns: Sequence[str] = PRODUCT_CHANGE_COLUMNS) -> DataFrame:
     """Valid product changes, one per ``(product_id, version)`` (first copy wins)."""
     valid = valid_rows(decoded_topic(spark, tables_dir, PRODUCT_CHANGE))
-    cols = PRODUCT_CHANGE_COLUMNS + ["topic_partition", "record_offset"]
-    return first_copy(valid.select(*cols), ["product_id", "version"]).select(*PRODUCT_CHANGE_COLUMNS)
+    cols = dict.fromkeys([*columns, *ARRIVAL_ORDER])
+    return first_copy(valid.select(*cols), ["product_id", "version"]).select(*columns)
 
 
 def promo_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ from basketflow.session import job_dir, materialize
 from basketflow.sources.records import read_records, write_records
 
 RECOMMENDATION_COLUMNS = ["user_id", "as_of", "slot", "product_id", "score", "rule_id"]
+# What ranking needs to know of a product.
+OFFERED_COLUMNS = ["product_id", "version", "change_time", "op", "category", "price_cents", "in_stock"]
 ITEMS_SCHEMA = "ARRAY<STRUCT<slot:BIGINT,product_id:BIGINT,score:BIGINT,rule_id:BIGINT>>"
 
 
@@ -29,7 +31,7 @@ class Signals:
     """The shared inputs of every recommendation computation over a set of cutoffs."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, cutoffs: list):
-        self._build(inputs.clicks(spark, tables_dir), inputs.product_changes(spark, tables_dir),
+        self._build(inputs.engagements(spark, tables_dir), inputs.product_changes(spark, tables_dir, OFFERED_COLUMNS),
                     inputs.promo_changes(spark, tables_dir), cutoffs_array(cutoffs))
 
     @classmethod
@@ -44,7 +46,7 @@ class Signals:
                cutoffs: Column) -> None:
         self.cutoffs = cutoffs
         self.users = None  # with a table of users, only these get recommendations
-        self.clicks = clicks.select("event_id", "event_time", "user_id", "product_id", "action")
+        self.clicks = clicks.select(*inputs.ENGAGEMENT_COLUMNS)
         self.weighted = weighted(self.clicks)
         self.history = version_history(product_changes, "product_id")
         self.rules = rule_windows(rule_history(promo_changes))

@@ -73,3 +73,10 @@ def test_catalog_history_is_worked_out_once(spark, small_dir):
     signals = recs.Signals(spark, small_dir, ["2026-03-09T00:00:00Z"])
     signals.recommendations(3, 10)
     assert signals.history.inputFiles() == []
+
+
+def test_only_columns_that_rank_products_are_shuffled(spark, small_dir):
+    signals = recs.Signals(spark, small_dir, ["2026-03-09T00:00:00Z"])
+    for frame, unused in ((signals.clicks, ("device", "value", "batch_id")), (signals.history, ("title", "brand", "attrs"))):
+        first_copies = re.findall(r"partial_min\(struct\((.*?)\)\)", frame._jdf.queryExecution().executedPlan().toString())
+        assert first_copies and not any(f"{name}," in each for each in first_copies for name in unused)
